@@ -1,0 +1,69 @@
+"""Approximate counting with bounded memory.
+
+``heavy_hitters`` finds the most frequent values with one-sided, bounded
+error.  Each task counts its partition (pandas ``value_counts`` over Arrow
+batches), keeps its ``capacity`` most frequent values and records the count
+of the first value it dropped, ``e_p``.  Any value a task dropped occurs
+there at most ``e_p`` times, so summing, per value, its kept counts and
+``e_p`` for every task that dropped it gives an estimate that is never below
+the true count and exceeds it by at most ``sum(e_p) <= T / (capacity + 1)``
+for T values in all.  The summaries are small (capacity rows per task) and
+merge with an ordinary ``groupBy``.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def heavy_hitter_summary(values: DataFrame, col: str, capacity: int) -> DataFrame:
+    """Merged task summaries: one row per kept value with ``excess`` (its summed
+    kept counts minus the floors of the tasks that kept it) and one row with a
+    null value whose ``excess`` is the sum of all task floors.  The estimate of
+    a value is its excess plus that floor.
+    """
+
+    def summarize(batches):
+        counts = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            vc = batch.column(0).to_pandas().value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None:
+            return
+        counts = counts.sort_values(ascending=False, kind="stable")
+        kept = counts.iloc[:capacity]
+        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        words = pa.array(list(kept.index) + [None], pa.string())
+        excess = pa.array([int(c) - floor for c in kept.to_numpy()] + [floor], pa.int64())
+        yield pa.RecordBatch.from_arrays([words, excess], names=["value", "excess"])
+
+    summaries = values.select(F.col(col).alias("value")).mapInArrow(summarize, "value string, excess long")
+    return summaries.groupBy("value").agg(F.sum("excess").alias("excess"))
+
+
+def top_heavy_hitters(values: DataFrame, col: str, n: int = 100, relative_error: float = 1e-4) -> DataFrame:
+    """The ``n`` values with the largest estimates: rank, value, n_est.
+
+    The capacity per task, ``1 / relative_error``, bounds the overestimate by
+    ``relative_error`` times the number of values.  The floor row and the top
+    ``n`` values come back in one distributed top-k (n + 1 rows).
+    """
+    capacity = int(round(1.0 / relative_error))
+    merged = heavy_hitter_summary(values, col, capacity)
+    rows = merged.orderBy(F.col("value").isNull().desc(), F.col("excess").desc(), F.col("value").asc()).limit(n + 1).collect()
+    floor = 0
+    if rows and rows[0]["value"] is None:
+        floor = int(rows[0]["excess"])
+        rows = rows[1:]
+    out = [(i + 1, r["value"], int(r["excess"]) + floor) for i, r in enumerate(rows[:n])]
+    return values.sparkSession.createDataFrame(out, "rank int, value string, n_est long")
