@@ -138,13 +138,40 @@ def _euclid(a: Sequence[float], b: Sequence[float], dims: int) -> float:
     return math.sqrt(acc)
 
 
+# Largest number of per-task partial rows (tasks x clusters) summed on the
+# driver; beyond it the partials are added by a Spark aggregate instead.
+DRIVER_COMBINE_ROWS = 200_000
+
+
+def _cluster_totals(points_x: DataFrame, runs: Sequence[Run], d: int, dims: int | None,
+                    n_partitions: int | None) -> dict[int, dict[int, tuple[int, list[float]]]]:
+    """{run_id: {cluster: (n, coordinate sums)}} for one assignment pass.
+
+    When the per-task partials are few they are collected and added in
+    partition order, which makes the sums - and so every later iteration -
+    independent of task completion order; otherwise Spark adds them.
+    """
+    per_run: dict[int, dict[int, tuple[int, list[float]]]] = {r.run_id: {} for r in runs}
+    n_clusters = sum(r.m for r in runs)
+    if n_partitions is not None and n_partitions * n_clusters <= DRIVER_COMBINE_ROWS:
+        rows = nearest.cluster_partials(points_x, runs, d, dims, combine=False).collect()
+    else:
+        rows = nearest.cluster_partials(points_x, runs, d, dims).collect()
+    for row in rows:
+        got = per_run[row["run_id"]]
+        sums = [row[f"_s{i}"] for i in range(d)]
+        if row["cluster"] in got:
+            n0, s0 = got[row["cluster"]]
+            got[row["cluster"]] = (n0 + int(row["n"]), [a + b for a, b in zip(s0, sums)])
+        else:
+            got[row["cluster"]] = (int(row["n"]), sums)
+    return per_run
+
+
 def lloyd_step(points_x: DataFrame, runs: Sequence[Run], d: int, dims: int | None = None,
-               on_empty: str = "keep"):
+               on_empty: str = "keep", n_partitions: int | None = None):
     """One iteration for every run: returns {run_id: (new centres, counts, shift)}."""
-    totals = nearest.cluster_partials(points_x, runs, d, dims).collect()
-    per_run: dict[int, dict[int, tuple[int, list[float]]]] = {r.run_id: {} for r in runs}
-    for row in totals:
-        per_run[row["run_id"]][row["cluster"]] = (int(row["n"]), [row[f"_s{i}"] for i in range(d)])
+    per_run = _cluster_totals(points_x, runs, d, dims, n_partitions)
     dd = d if dims is None else dims
     out = {}
     for run in runs:
@@ -193,6 +220,7 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
     spark = points.sparkSession
     own_cache = prepared is None
     points_x = prepared if prepared is not None else prepare_points(points, d, col)
+    n_partitions = points_x.rdd.getNumPartitions()
     try:
         state = _load_state(spark, state_path, runs) if state_path else None
         if state is None:
@@ -212,7 +240,7 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
             if stop_after is not None and iteration >= stop_after:
                 break
             iteration += 1
-            step = lloyd_step(points_x, active, d, dims, on_empty)
+            step = lloyd_step(points_x, active, d, dims, on_empty, n_partitions)
             for run in active:
                 new_centers, counts, shift = step[run.run_id]
                 res = results[run.run_id]

@@ -71,11 +71,13 @@ def _models(runs, d: int) -> list[tuple[int, np.ndarray]]:
     return models
 
 
-def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | None = None) -> DataFrame:
+def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | None = None,
+                     combine: bool = True) -> DataFrame:
     """Per (run_id, cluster): n, coordinate sums ``_s{i}``, sum_dist and sse.
 
-    Each task reduces its partition to at most runs x k rows; the final
-    ``groupBy`` adds the partials of all tasks.
+    Each task reduces its partition to at most runs x k rows; with
+    ``combine`` a final ``groupBy`` adds the partials of all tasks, otherwise
+    the per-task partials are returned as they are.
     """
     models = _models(runs, d)
     dd = d if dims is None else dims
@@ -118,6 +120,8 @@ def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | No
 
     schema = "run_id int, cluster int, n long, " + ", ".join(f"_s{i} double" for i in range(d)) + ", sum_dist double, sse double"
     partials = points_x.select(*[xcol(i) for i in range(d)]).mapInArrow(kernel, schema)
+    if not combine:
+        return partials
     return partials.groupBy("run_id", "cluster").agg(
         F.sum("n").alias("n"),
         *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(d)],

@@ -10,6 +10,7 @@ from centrum.operators import scaling, validation
 from centrum.operators.vectors import flatten_long
 from centrum.operators.versions import current_versions
 from centrum.plans import inputs
+from centrum.plans import sqltext as _q
 from centrum.schema import FEATURES, FLIGHT_COLUMNS
 
 
@@ -185,3 +186,91 @@ def flight_quarantine_table(spark: SparkSession, data_dir: str, table: str | Non
     path = table or work_path(spark, "flight-quarantine")
     flight_quarantine(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names)
+# --------------------------------------------------------------------------
+
+_FEATURE_LIST = ", ".join(FEATURES)
+
+SELECT_FEATURES_SQL = f"SELECT record_id, {_FEATURE_LIST} FROM flight_records"
+
+CAST_FEATURES_SQL = (
+    f"SELECT record_id, {', '.join(f'{_q.num(c)} AS {c}' for c in FEATURES)}, ({_q.all_valid()}) AS valid "
+    "FROM flight_records")
+
+CURRENT_FLIGHT_VERSIONS_SQL = f"WITH {_q.CURRENT} SELECT {', '.join(FLIGHT_COLUMNS)} FROM current"
+
+FLIGHT_POINTS_SQL = f"WITH {_q.CURRENT}, {_q.POINTS} SELECT record_id, features FROM points"
+
+FLIGHT_POINTS_SCALED_SQL = f"WITH {_q.CURRENT}, {_q.POINTS}, {_q.SCALED} SELECT record_id, features FROM scaled"
+
+ROW_COUNT_SQL = f"""WITH {_q.CURRENT}, {_q.POINTS}
+SELECT (SELECT count(*) FROM flight_records) AS n_rows,
+       (SELECT count(DISTINCT record_id) FROM flight_records) AS n_records,
+       (SELECT count(*) FROM points) AS n_points"""
+
+FEATURE_VALIDITY_REPORT_SQL = f"""WITH {_q.CURRENT}
+{" UNION ALL ".join(f'''SELECT '{c}' AS feature,
+  count(*) FILTER (WHERE {_q.num(c)} IS NOT NULL) AS n_valid,
+  count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, {_q.WS}) = '') AS n_blank,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, {_q.WS}) <> '' AND {_q.num(c)} IS NULL) AS n_text,
+  count(*) FILTER (WHERE {_q.all_valid()}) AS n_rows_all_valid
+FROM current''' for c in FEATURES)}"""
+
+FLIGHT_QUARANTINE_SQL = f"""WITH {_q.CURRENT}
+SELECT record_id, loaded_at, source_file,
+  CASE {" ".join(f"WHEN {_q.num(c)} IS NULL THEN '{c}'" for c in FEATURES)} END AS bad_column,
+  CASE {" ".join(f"WHEN {_q.num(c)} IS NULL THEN {c}" for c in FEATURES)} END AS bad_value,
+  ({" + ".join(f"CASE WHEN {_q.num(c)} IS NULL THEN 1 ELSE 0 END" for c in FEATURES)})::INTEGER AS n_bad
+FROM current WHERE NOT ({_q.all_valid()})"""
+
+FLATTEN_FEATURES_SQL = f"""WITH {_q.CURRENT}, {_q.POINTS}, {_q.SCALED}
+SELECT record_id, (i - 1)::INTEGER AS pos, (['{"', '".join(FEATURES)}'])[i] AS feature, features[i] AS value
+FROM scaled, range(1, {len(FEATURES) + 1}) t(i)"""
+
+SCALER_STATS_SQL = f"""WITH {_q.CURRENT}, {_q.POINTS}
+{" UNION ALL ".join(f'''SELECT '{c}' AS feature, count(*) AS n, avg(features[{i + 1}]) AS mean,
+  stddev_samp(features[{i + 1}]) AS std, min(features[{i + 1}]) AS min, max(features[{i + 1}]) AS max FROM points'''
+                    for i, c in enumerate(FEATURES))}"""
+
+_ZSTATS = ", ".join(
+    f"avg(features[{i + 1}]) AS m{i}, stddev_samp(features[{i + 1}]) AS s{i}" for i in range(len(FEATURES)))
+
+SCALE_ZSCORE_SQL = f"""WITH {_q.CURRENT}, {_q.POINTS}, z AS (SELECT {_ZSTATS} FROM points)
+SELECT record_id, [{", ".join(f"CASE WHEN s{i} = 0 OR s{i} IS NULL THEN 0.0 ELSE (features[{i + 1}] - m{i}) / s{i} END"
+                               for i in range(len(FEATURES)))}] AS features FROM points, z"""
+
+SCALE_UNIT_STD_SQL = f"""WITH {_q.CURRENT}, {_q.POINTS}, z AS (SELECT {_ZSTATS} FROM points)
+SELECT record_id, [{", ".join(f"CASE WHEN s{i} = 0 OR s{i} IS NULL THEN 0.0 ELSE features[{i + 1}] / s{i} END"
+                               for i in range(len(FEATURES)))}] AS features FROM points, z"""
+
+SCALE_WITH_SAVED_STATS_SQL = f"""WITH {_q.CURRENT}, pts AS (
+  SELECT record_id, loaded_at, [{", ".join(_q.num(c) for c in FEATURES)}] AS features
+  FROM current WHERE {_q.all_valid()}
+), old AS (SELECT * FROM pts WHERE loaded_at < TIMESTAMP '2026-07-01 00:00:00'),
+st AS (SELECT {", ".join(f"min(features[{i + 1}]) AS lo{i}, max(features[{i + 1}]) AS hi{i}" for i in range(len(FEATURES)))} FROM old)
+SELECT record_id, [{", ".join(f"CASE WHEN hi{i} = lo{i} THEN 0.5 ELSE (features[{i + 1}] - lo{i}) / (hi{i} - lo{i}) END"
+                               for i in range(len(FEATURES)))}] AS features
+FROM pts, st WHERE loaded_at >= TIMESTAMP '2026-07-01 00:00:00'"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH d AS (
+  SELECT DISTINCT record_id, loaded_at, {_q.num('DayofYear')} AS doy FROM flight_records
+), days AS (
+  SELECT loaded_at, DATE '2026-01-01' + (doy::INTEGER - 1) AS day FROM d
+  WHERE doy IS NOT NULL AND doy = floor(doy) AND doy BETWEEN 1 AND 366
+)
+SELECT strftime(day, '%Y-%m-%d') AS flight_day, count(*) AS n,
+       count(*) FILTER (WHERE date_diff('day', day, CAST(loaded_at AS DATE)) >= 7) AS n_late,
+       max(date_diff('day', day, CAST(loaded_at AS DATE)))::INTEGER AS max_lag_days
+FROM days GROUP BY day"""
+
+FLIGHT_FEATURES_LOAD_SQL = f"""WITH {_q.CURRENT}
+SELECT record_id, loaded_at, upper(trim(UniqueCarrier, {_q.WS})) AS UniqueCarrier, Origin, Dest,
+  {", ".join(f"{_q.num(c)} AS {c}" for c in FEATURES)}
+FROM current WHERE {_q.all_valid()}"""
+
+FEATURE_SCALING_JOB_SQL = f"""WITH {_q.CURRENT}, {_q.POINTS}, {_q.SCALED}
+SELECT record_id, {", ".join(f"features[{i + 1}] AS {c}_Scaled" for i, c in enumerate(FEATURES))} FROM scaled"""
