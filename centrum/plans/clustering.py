@@ -429,7 +429,7 @@ def embedding_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int
 
     emb = read_table(spark, data_dir, "embeddings")
     vec = F.col("embedding").cast("array<double>")
-    finite = F.forall(vec, lambda v: v.isNotNull() & (F.abs(v) < F.lit(float("inf"))))
+    finite = F.forall(vec, lambda v: F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)))
     ok = emb.where(F.col("embedding").isNotNull() & finite).select("vec_id", vec.alias("features"))
     lengths = ok.groupBy(F.size("features").alias("len")).count().orderBy(F.col("count").desc(), F.col("len").desc()).first()
     if lengths is None:
@@ -627,3 +627,83 @@ def seed_sets_write(spark: SparkSession, data_dir: str, output: str | None = Non
      .select("line", F.regexp_replace("file_name", "[^A-Za-z0-9_.-]", "_").alias("file"))
      .write.partitionBy("file").text(path))
     return lines
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names)
+# --------------------------------------------------------------------------
+
+from centrum.plans import sqltext as _q
+
+_WS = _q.WS
+_NUM = _q.NUMBER
+
+_SEED_PARSE = f"""parsed AS (
+  SELECT file_name, line_no, t,
+         CASE WHEN regexp_full_match(t, '[0-9]+@.*') THEN TRY_CAST(split_part(t, '@', 1) AS BIGINT) END AS label,
+         string_split(substr(t, strpos(t, '@') + 1), '~') AS cs
+  FROM (SELECT file_name, line_no, trim(line, {_WS}) AS t FROM seed_lines)
+), checked AS (
+  SELECT *, (label IS NOT NULL AND label BETWEEN 1 AND 2147483647
+             AND substr(t, strpos(t, '@') + 1) <> ''
+             AND list_bool_and(list_transform(cs, lambda c: list_bool_and(list_transform(string_split(c, ','),
+                   lambda v: regexp_full_match(trim(v, {_WS}), '{_NUM}') AND isfinite(TRY_CAST(trim(v, {_WS}) AS DOUBLE))))))
+             AND len(list_distinct(list_transform(cs, lambda c: len(string_split(c, ','))))) = 1) AS ok
+  FROM parsed
+)"""
+
+SEED_SETS_READ_SQL = f"""WITH {_SEED_PARSE}, runs AS (
+  SELECT file_name, line_no, label, cs,
+         (row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1)::INTEGER AS run_id
+  FROM checked WHERE ok
+)
+SELECT file_name, line_no, run_id, label::INTEGER AS k, unnest(range(0, len(cs)))::INTEGER AS cluster,
+       unnest(list_transform(cs, lambda c: list_transform(string_split(c, ','), lambda v: CAST(trim(v, {_WS}) AS DOUBLE)))) AS center
+FROM runs"""
+
+SEED_FILE_CHECK_SQL = f"""WITH {_SEED_PARSE}
+SELECT file_name, count(*)::INTEGER AS n_lines, count(*) FILTER (WHERE ok)::INTEGER AS n_runs,
+       count(*) FILTER (WHERE NOT ok)::INTEGER AS n_malformed,
+       coalesce(sum(len(cs)) FILTER (WHERE ok), 0)::INTEGER AS n_centres,
+       coalesce(list_sort(list_distinct(list(len(string_split(cs[1], ','))) FILTER (WHERE ok))), [])::INTEGER[] AS widths,
+       count(*) FILTER (WHERE ok AND label <> len(cs))::INTEGER AS n_label_mismatch
+FROM checked GROUP BY file_name"""
+
+_STEP = f"""WITH {_q.CURRENT}, {_q.POINTS}, {_q.SCALED}, {_q.seed_centres(inputs.SINGLE_K25)},
+dist AS (
+  SELECT s.record_id, s.features, c.cluster, c.center, {_q.sqdist('s.features', 'c.center')} AS d2
+  FROM scaled s, centres c
+), assigned AS (
+  SELECT record_id, features, cluster, d2 FROM dist
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY d2, cluster) = 1
+), sums AS (
+  SELECT cluster, count(*) AS n, [{", ".join(f"sum(features[{i}])" for i in range(1, D + 1))}] AS sums
+  FROM assigned GROUP BY cluster
+), means AS (
+  SELECT c.cluster, coalesce(s.n, 0) AS n, c.center AS old,
+         CASE WHEN s.n > 0 THEN [{", ".join(f"s.sums[{i}] / s.n" for i in range(1, D + 1))}] ELSE c.center END AS center
+  FROM centres c LEFT JOIN sums s USING (cluster)
+)"""
+
+POINT_CENTROID_DISTANCES_SQL = f"{_STEP} SELECT record_id, cluster, sqrt(d2) AS distance FROM dist"
+
+ASSIGN_CLUSTERS_SQL = f"{_STEP} SELECT record_id, cluster, sqrt(d2) AS distance FROM assigned"
+
+CLUSTER_SUMS_SQL = f"{_STEP} SELECT cluster, n, sums FROM sums"
+
+CLUSTER_MEANS_SQL = f"{_STEP} SELECT cluster, n, center FROM means"
+
+CENTROID_SHIFT_SQL = f"""{_STEP}, moves AS (SELECT n, sqrt({_q.sqdist('center', 'old')}) AS move FROM means)
+SELECT sum(move) AS shift, max(move) AS max_move, count(*) FILTER (WHERE n = 0)::INTEGER AS n_empty FROM moves"""
+
+ORDERED_CENTROIDS_SQL = f"""{_STEP}
+SELECT (row_number() OVER (ORDER BY cluster) - 1)::INTEGER AS position, cluster, center FROM means"""
+
+ASSIGNMENT_JOIN_SQL = f"""{_STEP}
+SELECT a.record_id, a.cluster, sqrt({_q.sqdist('a.features', 'm.center')}) AS distance
+FROM assigned a JOIN means m USING (cluster)"""
+
+CLUSTERING_COST_SQL = f"""{_STEP}, j AS (
+  SELECT {_q.sqdist('a.features', 'm.center')} AS d2 FROM assigned a JOIN means m USING (cluster)
+)
+SELECT count(*) AS n, sum(sqrt(d2)) AS sum_dist, sum(d2) AS sse FROM j"""

@@ -53,7 +53,7 @@ def seed_centres(file_name: str) -> str:
     """``centres(cluster, center)`` of the single run of a seed file."""
     return f"""centres AS (
   SELECT (c.i - 1)::INTEGER AS cluster,
-         list_transform(string_split(c.txt, ','), v -> CAST(v AS DOUBLE)) AS center
+         list_transform(string_split(c.txt, ','), lambda v: CAST(v AS DOUBLE)) AS center
   FROM seed_lines,
        LATERAL (SELECT unnest(string_split(split_part(trim(line, {WS}), '@', 2), '~')) AS txt,
                        unnest(range(1, len(string_split(split_part(trim(line, {WS}), '@', 2), '~')) + 1)) AS i) c

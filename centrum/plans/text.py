@@ -83,3 +83,58 @@ def run_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_lines_read(spark: SparkSession, data_dir: str, width: int = 14) -> DataFrame:
     """Well-formed 14-value point lines, once per point_id: point_id, file_name, features."""
     return parse_point_lines(read_table(spark, data_dir, "point_lines"), width=width)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names)
+# --------------------------------------------------------------------------
+
+_TOKENS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCHAR[] "
+           "ELSE string_split(rtrim({t}, ' '), ' ') END")
+
+TOKENIZE_SQL = f"""SELECT line_id, unnest(range(0, len(toks)))::INTEGER AS pos, unnest(toks) AS word
+FROM (SELECT line_id, {_TOKENS.format(t='text')} AS toks FROM text_lines)"""
+
+WORD_COUNT_SQL = f"""SELECT word, count(*) AS n
+FROM (SELECT unnest({_TOKENS.format(t='text')}) AS word FROM text_lines) GROUP BY word"""
+
+TOP_WORDS_SQL = f"""SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n
+FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100"""
+
+PAIRS_WRITE_SQL = f"SELECT word, '(' || word || ',' || n || ')' AS line FROM ({WORD_COUNT_SQL})"
+
+APPROX_DISTINCT_WORDS_EXACT_SQL = f"SELECT count(*) AS n_distinct FROM ({WORD_COUNT_SQL})"
+
+DOCUMENTS_WORD_COUNT_SQL = f"""WITH lines AS (
+  SELECT unnest(CASE WHEN text = '' THEN []::VARCHAR[]
+                     ELSE string_split(CASE WHEN suffix(text, chr(10)) THEN text[1:len(text) - 1] ELSE text END, chr(10))
+                END) AS line
+  FROM documents WHERE text IS NOT NULL
+)
+SELECT word, count(*) AS n FROM (SELECT unnest({_TOKENS.format(t='line')}) AS word FROM lines) GROUP BY word"""
+
+RUN_GRID_SQL = """WITH v AS (
+  SELECT file_name, line_no, trim(value, chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)) AS t FROM k_requests
+), ok AS (
+  SELECT file_name, line_no, CAST(t AS BIGINT) AS k FROM v
+  WHERE regexp_full_match(t, '[0-9]+') AND length(t) <= 10 AND CAST(t AS BIGINT) BETWEEN 2 AND 2147483647
+)
+SELECT file_name, line_no,
+       (row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1)::INTEGER AS run_id,
+       k::INTEGER AS k,
+       (row_number() OVER (PARTITION BY file_name, k ORDER BY line_no) - 1)::INTEGER AS restart
+FROM ok"""
+
+_WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+POINT_LINES_READ_SQL = f"""WITH p AS (
+  SELECT point_id, file_name,
+         list_transform(string_split(trim(line, {_WS}), ','), lambda v: trim(v, {_WS})) AS vals
+  FROM point_lines
+), ok AS (
+  SELECT DISTINCT point_id, file_name, vals FROM p
+  WHERE len(vals) = 14
+    AND list_bool_and(list_transform(vals, lambda v: regexp_full_match(v, '{_NUM}') AND isfinite(TRY_CAST(v AS DOUBLE))))
+)
+SELECT point_id, file_name, list_transform(vals, lambda v: CAST(v AS DOUBLE)) AS features FROM ok"""

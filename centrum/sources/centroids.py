@@ -19,7 +19,7 @@ def parse_centroid_lines(lines: DataFrame, value_col: str = "value", position_co
     doubles = F.transform(vals, lambda v: F.when(v.rlike(NUMBER_PATTERN), v.try_cast("double")))
     reason = (
         F.when(~t.rlike(r"^\[.*\]$"), F.lit("not a bracketed list"))
-        .when(~F.forall(doubles, lambda x: F.abs(x) < F.lit(_INF)), F.lit("value is not a finite number"))
+        .when(~F.forall(doubles, lambda x: F.coalesce(F.abs(x) < F.lit(_INF), F.lit(False))), F.lit("value is not a finite number"))
     )
     return lines.select(
         (F.col(position_col) - 1).cast("int").alias("cluster"),

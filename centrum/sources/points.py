@@ -22,7 +22,7 @@ def _parsed(lines: DataFrame, width: int, line_col: str = "line") -> DataFrame:
     reason = (
         F.when(t == "", F.lit("empty line"))
         .when(F.size(values) != width, F.concat(F.lit("expected %d values, found " % width), F.size(values).cast("string")))
-        .when(~F.forall(doubles, lambda x: F.abs(x) < F.lit(_INF)), F.lit("value is not a finite number"))
+        .when(~F.forall(doubles, lambda x: F.coalesce(F.abs(x) < F.lit(_INF), F.lit(False))), F.lit("value is not a finite number"))
     )
     return lines.select("*", reason.alias("reason"), doubles.alias("_values"))
 

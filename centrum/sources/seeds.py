@@ -27,10 +27,10 @@ def _parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parts = F.split(body, "~", -1)
     values = F.transform(parts, lambda c: F.split(c, ",", -1))
     all_numbers = F.forall(values, lambda vs: F.forall(
-        vs, lambda v: F.btrim(v, F.lit(WHITESPACE)).rlike(NUMBER_PATTERN)))
+        vs, lambda v: F.coalesce(F.btrim(v, F.lit(WHITESPACE)).rlike(NUMBER_PATTERN), F.lit(False))))
     doubles = F.transform(values, lambda vs: F.transform(
         vs, lambda v: F.btrim(v, F.lit(WHITESPACE)).try_cast("double")))
-    finite = F.forall(doubles, lambda vs: F.forall(vs, lambda x: F.abs(x) < F.lit(_INF)))
+    finite = F.forall(doubles, lambda vs: F.forall(vs, lambda x: F.coalesce(F.abs(x) < F.lit(_INF), F.lit(False))))
     widths = F.array_distinct(F.transform(values, lambda vs: F.size(vs)))
     label = label_txt.try_cast("long")
     reason = (
