@@ -211,6 +211,7 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
     """
     if not runs:
         return FitResult([])
+    runs = [Run(int(r.run_id), int(r.k), tuple(tuple(float(v) for v in c) for c in r.centers)) for r in runs]
     d = len(runs[0].centers[0])
     for r in runs:
         if r.m == 0 or any(len(c) != d for c in r.centers):

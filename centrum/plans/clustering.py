@@ -137,7 +137,7 @@ class PreparedPoints:
     """Scaled flight points expanded and cached for the passes of one query."""
 
     def __init__(self, spark: SparkSession, data_dir: str, keep=("record_id",)):
-        sp = inputs.scaled_flight_points(spark, data_dir)
+        sp = inputs.scaled_flight_points(spark, data_dir, keep=keep)
         self.stats = sp.stats
         self.points = sp.points
         self.x = km.prepare_points(sp.points, D, keep=keep)
