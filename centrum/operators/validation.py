@@ -81,7 +81,17 @@ def validity_report(flights: DataFrame, features: Sequence[str] = FEATURES) -> D
 
 
 def valid_points(flights: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Rows whose features are all valid: ``keep`` columns plus ``features`` as ``array<double>``."""
+    """Rows whose features are all valid: ``keep`` columns plus ``features`` as ``array<double>``.
+
+    Invalid rows are dropped by a generator (``explode`` of an empty array)
+    rather than a filter: a filter on the parsed values would be pushed below
+    the projection that parses them and parse every cell twice.
+    """
     typed = flights.select(*keep, *[parse_finite(c).alias(c) for c in features])
-    cond = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in features))
-    return typed.where(cond).select(*keep, F.array(*[F.col(c) for c in features]).alias("features"))
+    valid = None
+    for c in features:
+        cond = F.col(c).isNotNull()
+        valid = cond if valid is None else valid & cond
+    vector = F.array(*[F.col(c) for c in features])
+    keep_or_drop = F.when(valid, F.array(vector)).otherwise(F.array().cast("array<array<double>>"))
+    return typed.select(*keep, F.explode(keep_or_drop).alias("features"))

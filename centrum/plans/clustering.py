@@ -137,10 +137,20 @@ class PreparedPoints:
     """Scaled flight points expanded and cached for the passes of one query."""
 
     def __init__(self, spark: SparkSession, data_dir: str, keep=("record_id",)):
-        sp = inputs.scaled_flight_points(spark, data_dir, keep=keep)
-        self.stats = sp.stats
-        self.points = sp.points
-        self.x = km.prepare_points(sp.points, D, keep=keep)
+        from pyspark import StorageLevel
+        from centrum.operators.scaling import fit_scaler, scale_minmax
+
+        # The raw points are cached while the statistics are fitted and the
+        # scaled copy is built, so the deliveries are merged and parsed once.
+        raw = inputs.flight_points(spark, data_dir, keep).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.stats = fit_scaler(raw, FEATURES)
+            self.points = scale_minmax(raw, self.stats)
+            self.x = km.prepare_points(self.points, D, keep=keep)
+            self.x.count()
+        finally:
+            raw.unpersist()
+        self.points = inputs.scaled_flight_points(spark, data_dir, keep=keep, stats=self.stats).points
 
     def __enter__(self):
         return self

@@ -55,10 +55,11 @@ class ScaledPoints:
     stats: ScalerStats
 
 
-def scaled_flight_points(spark: SparkSession, data_dir: str, keep=("record_id",)) -> ScaledPoints:
-    """Min-max scaled flight points and the statistics used."""
+def scaled_flight_points(spark: SparkSession, data_dir: str, keep=("record_id",),
+                         stats: ScalerStats | None = None) -> ScaledPoints:
+    """Min-max scaled flight points and the statistics used (fitted unless given)."""
     raw = flight_points(spark, data_dir, keep)
-    stats = fit_scaler(raw, FEATURES)
+    stats = stats or fit_scaler(raw, FEATURES)
     return ScaledPoints(scale_minmax(raw, stats), stats)
 
 
