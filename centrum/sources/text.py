@@ -25,7 +25,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     seed sets and cluster-count lists.  A line ends at ``\\n``; one carriage
     return before it belongs to the line ending and is dropped.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     lines = files.select("file_name", F.posexplode(split_lines("value")).alias("pos", "value"))
     return lines.select(

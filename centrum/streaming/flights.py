@@ -118,19 +118,28 @@ def dedupe_deliveries(spark: SparkSession, source: str, output: str, checkpoint:
     forgotten once the stream has moved ``lateness`` past its load time.
     Appends to a parquet table at ``output`` (exactly once with the checkpoint).
     """
-    stream = flight_stream(spark, source, files_per_batch)
-    deduped = stream.withWatermark("loaded_at", lateness).dropDuplicates(["record_id", "loaded_at"])
+    deduped = _distinct_deliveries(flight_stream(spark, source, files_per_batch), lateness)
     writer = deduped.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger_once)
 
 
+def _distinct_deliveries(stream: DataFrame, lateness: str) -> DataFrame:
+    """Drop repeated (record_id, loaded_at) deliveries, with state bounded by a watermark.
+
+    Watermarks need a zoned timestamp, so the load time is also carried as
+    one (``_event``) for the watermark and the state key, then dropped.
+    """
+    with_event = stream.withColumn("_event", F.col("loaded_at").cast("timestamp"))
+    deduped = with_event.withWatermark("_event", lateness).dropDuplicates(["record_id", "loaded_at", "_event"])
+    return deduped.drop("_event")
+
+
 def quarantine_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                       files_per_batch: int | None = None, lateness: str = "1 day",
                       trigger_once: bool = True) -> StreamingQuery:
     """Divert every distinct delivery with an invalid feature to a quarantine table,
     with the first invalid column and its raw value."""
-    stream = flight_stream(spark, source, files_per_batch)
-    deduped = stream.withWatermark("loaded_at", lateness).dropDuplicates(["record_id", "loaded_at"])
+    deduped = _distinct_deliveries(flight_stream(spark, source, files_per_batch), lateness)
     bad = _quarantine_rows(deduped)
     writer = bad.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger_once)
