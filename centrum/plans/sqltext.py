@@ -59,3 +59,22 @@ def seed_centres(file_name: str) -> str:
                        unnest(range(1, len(string_split(split_part(trim(line, {WS}), '@', 2), '~')) + 1)) AS i) c
   WHERE file_name = '{file_name}'
 )"""
+
+
+def seed_runs(file_name: str) -> str:
+    """``runs(run_id, k, centers)`` of the well-formed lines of a seed file, in line order."""
+    return f"""seed_parsed AS (
+  SELECT line_no, t,
+         CASE WHEN regexp_full_match(t, '[0-9]+@.*') THEN TRY_CAST(split_part(t, '@', 1) AS BIGINT) END AS label,
+         string_split(substr(t, strpos(t, '@') + 1), '~') AS cs
+  FROM (SELECT line_no, trim(line, {WS}) AS t FROM seed_lines WHERE file_name = '{file_name}')
+), runs AS (
+  SELECT (row_number() OVER (ORDER BY line_no) - 1)::INTEGER AS run_id, label::INTEGER AS k,
+         list_transform(cs, lambda c: list_transform(string_split(c, ','), lambda v: CAST(trim(v, {WS}) AS DOUBLE))) AS centers
+  FROM seed_parsed
+  WHERE label IS NOT NULL AND label BETWEEN 1 AND 2147483647 AND substr(t, strpos(t, '@') + 1) <> ''
+    AND list_bool_and(list_transform(cs, lambda c: list_bool_and(list_transform(string_split(c, ','),
+          lambda v: regexp_full_match(trim(v, {WS}), '{NUMBER}') AND isfinite(TRY_CAST(trim(v, {WS}) AS DOUBLE))))))
+    AND len(list_distinct(list_transform(cs, lambda c: len(string_split(c, ','))))) = 1
+)"""
+
