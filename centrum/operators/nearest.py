@@ -52,14 +52,30 @@ def check_model_size(n_values: int) -> None:
 
 
 def squared_distances(x: np.ndarray, centers: np.ndarray, dims: int) -> np.ndarray:
-    """(n, m) squared distances over the first ``dims`` coordinates, added in order."""
+    """(n, m) squared distances over the first ``dims`` coordinates, added in order.
+
+    Each coordinate's term is formed in a reused buffer and added to the
+    total, so the sum is exactly ``((t0 + t1) + t2) + ...`` per pair.
+    """
     out = np.zeros((x.shape[0], centers.shape[0]))
+    term = np.empty_like(out)
     for i in range(dims):
-        diff = x[:, i, None] - centers[None, :, i]
-        out += diff * diff
+        np.subtract(x[:, i, None], centers[None, :, i], out=term)
+        np.multiply(term, term, out=term)
+        np.add(out, term, out=out)
     return out
 
 
+def _stacked(models: list[tuple[int, np.ndarray]]):
+    """All runs' centres in one matrix, with each run's column range."""
+    centers = np.vstack([c for _, c in models])
+    bounds, start = [], 0
+    for rid, c in models:
+        bounds.append((rid, start, start + c.shape[0]))
+        start += c.shape[0]
+    return centers, bounds
+
+
 def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
     cols = [batch.column(xcol(i)).to_numpy(zero_copy_only=False) for i in range(d)]
     return np.column_stack(cols).astype(np.float64, copy=False) if cols else np.zeros((batch.num_rows, 0))
@@ -86,14 +102,16 @@ def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | No
     def kernel(batches):
         acc = {rid: [np.zeros(c.shape[0], np.int64), np.zeros((c.shape[0], d)), np.zeros(c.shape[0]),
                      np.zeros(c.shape[0])] for rid, c in models}
+        stacked, bounds = _stacked(models)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = _matrix(batch, d)
             rows = np.arange(x.shape[0])
-            for rid, centers in models:
-                m = centers.shape[0]
-                d2 = squared_distances(x, centers, dd)
+            d2_all = squared_distances(x, stacked, dd)
+            for rid, lo, hi in bounds:
+                m = hi - lo
+                d2 = d2_all[:, lo:hi]
                 best = np.argmin(d2, axis=1)
                 bd2 = d2[rows, best]
                 a = acc[rid]
