@@ -351,21 +351,44 @@ def cluster_origin_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("Origin", "cluster", "n", (F.col("n") / total).alias("share"))
 
 
+def cluster_carrier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each carrier's flights spread over the clusters of the fitted model.
+
+    Carrier codes are trimmed and upper-cased first (``nv01 `` and ``NV01``
+    are one carrier).  Counts are aggregated before the share's window, which
+    then runs over carriers x clusters rows; the largest carrier's flights
+    collapse in the map-side partial aggregate.
+    """
+    from centrum.functions.numbers import WHITESPACE
+
+    assigned, _, _ = _predict(spark, data_dir, keep=("record_id", "UniqueCarrier"))
+    carrier = F.upper(F.btrim("UniqueCarrier", F.lit(WHITESPACE))).alias("carrier")
+    counts = assigned.select(carrier, "cluster").groupBy("carrier", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("carrier"))
+    return counts.select("carrier", "cluster", "n", (F.col("n") / total).alias("share"))
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cluster of the fitted model: size, mean raw features and the scaled centre."""
-    sp = inputs.scaled_flight_points(spark, data_dir)
-    raw = inputs.flight_points(spark, data_dir).withColumnRenamed("features", "raw")
+    """Per cluster of the fitted model: size, mean raw features and the scaled centre.
+
+    The raw vector rides along with each point through the assignment, so no
+    join of points is needed.
+    """
+    from centrum.operators.scaling import scale_minmax
+
     with PreparedPoints(spark, data_dir) as pp:
         model = _fitted_model(spark, data_dir, pp)
-    px = km.expand_points(sp.points, D, keep=("record_id",))
-    assigned = km.assignment(px, [model], D, keep=("record_id",))
-    joined = assigned.join(raw, "record_id")
-    per = joined.groupBy("cluster").agg(
+        stats = pp.stats
+    raw = inputs.flight_points(spark, data_dir)
+    both = scale_minmax(raw.withColumn("raw", F.col("features")), stats)
+    px = km.expand_points(both, D, keep=("raw",))
+    assigned = km.assignment(px, [model], D, keep=("raw",))
+    per = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.avg(F.col("raw")[i]) for i in range(D)]).alias("raw_center"),
     )
     centres = _centres_table(spark, model.centers).select("cluster", F.col("center").alias("scaled_center"))
-    return centres.join(per, "cluster", "left").select(
+    return centres.join(F.broadcast(per), "cluster", "left").select(
         "cluster", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "raw_center", "scaled_center")
 
 
