@@ -110,12 +110,26 @@ def expand_points(points: DataFrame, d: int, col: str = "features", keep: Sequen
     return points.select(*keep, *[F.col(col)[i].alias(xcol(i)) for i in range(d)])
 
 
+# Points per cached partition: each pass costs a fixed overhead per task, so
+# small tables use few tasks; large ones fill every task slot.
+POINTS_PER_TASK = 5_000
+
+
+def partitions_for(spark: SparkSession, n_points: int) -> int:
+    return max(1, min(default_parallelism(spark), math.ceil(n_points / POINTS_PER_TASK)))
+
+
 def prepare_points(points: DataFrame, d: int, col: str = "features", keep: Sequence[str] = (),
-                   partitions: int | None = None) -> DataFrame:
-    """Expanded points spread over the task slots and persisted for many passes."""
+                   partitions: int | None = None, n_points: int | None = None) -> DataFrame:
+    """Expanded points spread evenly over ``partitions`` tasks and persisted for many passes.
+
+    Without ``partitions`` the count of points (given, or counted here)
+    decides: about ``POINTS_PER_TASK`` per task, at most one task per slot.
+    """
     spark = points.sparkSession
-    n_parts = partitions or default_parallelism(spark)
-    expanded = expand_points(points, d, col, keep).repartition(n_parts)
+    if partitions is None:
+        partitions = partitions_for(spark, points.count() if n_points is None else n_points)
+    expanded = expand_points(points, d, col, keep).repartition(partitions)
     return expanded.persist(StorageLevel.MEMORY_AND_DISK)
 
 

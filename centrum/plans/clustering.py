@@ -146,7 +146,7 @@ class PreparedPoints:
         try:
             self.stats = fit_scaler(raw, FEATURES)
             self.points = scale_minmax(raw, self.stats)
-            self.x = km.prepare_points(self.points, D, keep=keep)
+            self.x = km.prepare_points(self.points, D, keep=keep, n_points=self.stats.n[0])
             self.x.count()
         finally:
             raw.unpersist()
@@ -503,7 +503,7 @@ def lineitem_kmeans(spark: SparkSession, data_dir: str, k: int = 25, seed: int =
     stats = fit_scaler(raw, LINEITEM_FEATURES)
     pts = scale_minmax(raw, stats)
     d = len(LINEITEM_FEATURES)
-    px = km.prepare_points(pts, d, keep=("row_id",))
+    px = km.prepare_points(pts, d, keep=("row_id",), n_points=stats.n[0])
     try:
         drawn = draw_distinct(pts, [(0, k)], seed, id_col="row_id")
         runs = runs_from_draw(drawn, {0: k})

@@ -188,7 +188,7 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
     stats = fit_scaler(points, FEATURES)
     stats.save(spark, f"{output}/stats", mode)
     scaled = scale_minmax(points, stats)
-    px = km.prepare_points(scaled, len(FEATURES))
+    px = km.prepare_points(scaled, len(FEATURES), n_points=stats.n[0])
     try:
         drawn = draw_distinct(scaled, [(0, k)], seed, n_points=stats.n[0])
         rows = sorted(drawn.collect(), key=lambda r: r["cluster"])
