@@ -9,11 +9,8 @@ driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from centrum.operators import kmeans as km
 from centrum.operators import nearest
@@ -552,7 +549,7 @@ def kmeans_yardstick(spark: SparkSession, data_dir: str, k: int = 25, seed: int
     """Spark ML's own k-means (k-means||, k = 25) on the same scaled points, as a yardstick:
     cluster, center, n and the training cost."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     pts = inputs.scaled_flight_points(spark, data_dir).points
     data = pts.select(array_to_vector("features").alias("features")).repartition(

@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum.functions.numbers import WHITESPACE
 from centrum.operators import kmeans as km
 from centrum.operators.sampling import draw_distinct
 from centrum.operators.scaling import ScalerStats, fit_scaler, scale_minmax, stats_table
 from centrum.operators.text import word_count
 from centrum.operators.validation import feature_errors, valid_points
 from centrum.operators.versions import current_versions
-from centrum.schema import FEATURES, FLIGHT_COLUMNS, FLIGHT_CSV_SCHEMA, FLIGHT_SCHEMA
+from centrum.schema import FEATURES, FLIGHT_COLUMNS, FLIGHT_CSV_SCHEMA
 from centrum.sinks.text import centroid_lines, pair_lines, run_centroid_lines, write_lines
 from centrum.sources.csv import read_csv_strings
 from centrum.sources.seeds import check_seed_file, malformed_seed_lines, runs_of_file
@@ -56,7 +57,7 @@ def typed_flights(current: DataFrame) -> DataFrame:
     pts = valid_points(current, FEATURES, keep=("record_id", "loaded_at", "UniqueCarrier", "Origin", "Dest"))
     return pts.select(
         "record_id", "loaded_at",
-        F.upper(F.btrim("UniqueCarrier", F.lit(" \t\n\r\f\u000b"))).alias("UniqueCarrier"),
+        F.upper(F.btrim("UniqueCarrier", F.lit(WHITESPACE))).alias("UniqueCarrier"),
         "Origin", "Dest",
         *[F.col("features")[i].alias(c) for i, c in enumerate(FEATURES)],
     )
@@ -177,20 +178,28 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
     cluster order (``output/centers``) and the scaling statistics
     (``output/stats``), and reports iterations, convergence and cost.
     """
+    from pyspark import StorageLevel
+
     mode = _mode(overwrite)
     flights = read_flight_csv(spark, input_path)
     current = current_versions(flights.select("record_id", "loaded_at", "source_file", *FEATURES))
-    checked = feature_errors(current)
-    n_bad = checked.where("n_bad > 0")
-    n_bad.select("record_id", "loaded_at", "source_file", "bad_column", "bad_value", "n_bad").write.mode(mode).parquet(
-        f"{output}/quarantine")
-    points = valid_points(checked.where("n_bad = 0"), FEATURES)
-    stats = fit_scaler(points, FEATURES)
-    stats.save(spark, f"{output}/stats", mode)
-    scaled = scale_minmax(points, stats)
-    px = km.prepare_points(scaled, len(FEATURES), n_points=stats.n[0])
+    # The checked rows feed both the quarantine and the points: merge and parse once.
+    checked = feature_errors(current).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (checked.where("n_bad > 0")
+         .select("record_id", "loaded_at", "source_file", "bad_column", "bad_value", "n_bad")
+         .write.mode(mode).parquet(f"{output}/quarantine"))
+        points = valid_points(checked.where("n_bad = 0"), FEATURES)
+        stats = fit_scaler(points, FEATURES)
+        stats.save(spark, f"{output}/stats", mode)
+        scaled = scale_minmax(points, stats)
+        px = km.prepare_points(scaled, len(FEATURES), keep=("record_id",), n_points=stats.n[0])
+        px.count()
+    finally:
+        checked.unpersist()
     try:
-        drawn = draw_distinct(scaled, [(0, k)], seed, n_points=stats.n[0])
+        cached = px.select("record_id", F.array(*[F.col(f"_x{i}") for i in range(len(FEATURES))]).alias("features"))
+        drawn = draw_distinct(cached, [(0, k)], seed, n_points=stats.n[0])
         rows = sorted(drawn.collect(), key=lambda r: r["cluster"])
         runs = [km.Run(0, k, tuple(tuple(r["center"]) for r in rows))]
         result = km.fit(scaled, runs, tol=tol, max_iter=max_iter, prepared=px)

@@ -2,8 +2,6 @@
 points and seeds computed by DuckDB from the reference SQL of their queries."""
 
 import numpy as np
-import pytest
-
 from centrum.plans import clustering, flights, text
 from centrum.plans import sqltext as q
 from tests.kmeans_reference import lloyd

@@ -1,7 +1,5 @@
 """Round trips of every written text format."""
 
-from pyspark.sql import functions as F
-
 from centrum.sinks.text import centroid_lines, pair_lines, run_centroid_lines, seed_set_lines, write_lines
 from centrum.sources.centroids import read_centroids
 from centrum.sources.seeds import seed_centres

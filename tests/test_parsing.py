@@ -1,8 +1,5 @@
 """Parsers and splitters on small rows built here, odd rows included."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from centrum.functions.numbers import cell_status, parse_finite
 from centrum.functions.text import split_lines, split_on_spaces
 from centrum.sources.grids import invalid_requests, run_grid

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from centrum.operators.versions import current_versions
 from centrum.plans.jobs import typed_flights
