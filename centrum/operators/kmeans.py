@@ -309,7 +309,7 @@ def _save_state(spark: SparkSession, path: str, iteration: int, results: dict[in
         for r in results.values()
     ]
     (spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1)
-     .write.mode("overwrite").parquet(f"{path}/step={iteration:06d}"))
+     .write.mode("append").parquet(f"{path}/step={iteration:06d}"))
 
 
 def _load_state(spark: SparkSession, path: str, runs: Sequence[Run]):
@@ -318,13 +318,13 @@ def _load_state(spark: SparkSession, path: str, runs: Sequence[Run]):
     except Exception:
         return None
     try:
-        complete = (saved.groupBy("iteration").agg(F.count(F.lit(1)).alias("c"), F.first("n_runs").alias("n"))
+        complete = (saved.groupBy("iteration").agg(F.countDistinct("run_id").alias("c"), F.first("n_runs").alias("n"))
                     .where("c = n").agg(F.max("iteration")).first()[0])
     except Exception:
         return None
     if complete is None:
         return None
-    rows = saved.where(F.col("iteration") == complete).collect()
+    rows = saved.where(F.col("iteration") == complete).dropDuplicates(["run_id"]).collect()
     results, current, done = {}, {}, set()
     labels = {r.run_id: r.k for r in runs}
     for row in rows:

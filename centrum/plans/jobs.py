@@ -74,18 +74,21 @@ def flight_features_load(spark: SparkSession, deliveries: DataFrame, output: str
 
     Per record the latest delivery decides; an invalid current row is
     quarantined (first invalid column, its raw value) and the record has no
-    typed row, even if an older version was valid.  Both tables are written
-    under ``output`` and replace any earlier load.
+    typed row, even if an older version was valid.  Each load writes both
+    tables as a new version (``output/features/version=N`` and
+    ``output/quarantine/version=N``), which replaces earlier loads for
+    readers (``latest_version``) without deleting them.
     """
     current = current_versions(deliveries.select(*FLIGHT_COLUMNS))
     checked = feature_errors(current).persist()
     try:
-        features_path = f"{output}/features"
-        quarantine_path = f"{output}/quarantine"
-        typed_flights(checked.where("n_bad = 0")).write.mode("overwrite").parquet(features_path)
+        version = (latest_version(spark, f"{output}/features") or 0) + 1
+        features_path = f"{output}/features/version={version}"
+        quarantine_path = f"{output}/quarantine/version={version}"
+        typed_flights(checked.where("n_bad = 0")).write.mode("errorifexists").parquet(features_path)
         (checked.where("n_bad > 0")
          .select("record_id", "loaded_at", "source_file", "bad_column", "bad_value", "n_bad")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
     finally:
         checked.unpersist()
     return LoadResult(features_path, quarantine_path)
@@ -111,7 +114,7 @@ def merge_current_versions(spark: SparkSession, deliveries: DataFrame, table: st
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Highest committed version number of a versioned table, or None."""
+    """Highest committed version number of a versioned table (folders ``version=N``), or None."""
     try:
         versions = spark.read.parquet(table).select("version").distinct().collect()
     except Exception:

@@ -6,8 +6,8 @@ restarts where it left off without losing or repeating rows.
 
 Keyed results that must be *upserted* (the typed feature table, current
 cluster assignments, running word counts) are kept as change sets: every
-micro-batch writes its own folder ``changes/batch_id=N``, overwriting it on a
-replay, so writes are idempotent.  Readers merge the change sets (latest
+micro-batch appends to its own folder ``changes/batch_id=N``; a replay
+appends identical rows, which the merge collapses, so nothing is deleted.  Readers merge the change sets (latest
 version per key), which makes the result independent of batch sizes and of
 the order in which versions of one key arrive.  ``compact`` folds the change
 sets into one snapshot.

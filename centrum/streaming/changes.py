@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def write_changes(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changes; a replay of the same batch overwrites them."""
-    batch.write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
+    """Append one micro-batch's changes.
+
+    A replay of the same batch appends the same rows again; readers merge
+    per key (identical rows collapse), so nothing is ever deleted.
+    """
+    batch.write.mode("append").parquet(f"{table}/changes/batch_id={batch_id}")
 
 
 def read_changes(spark: SparkSession, table: str) -> DataFrame:

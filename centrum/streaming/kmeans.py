@@ -31,7 +31,8 @@ def _load_state(spark: SparkSession, state: str):
     last = saved.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    rows = sorted(saved.where(F.col("batch_id") == last).collect(), key=lambda r: r["cluster"])
+    latest = saved.where(F.col("batch_id") == last).dropDuplicates(["cluster"])
+    rows = sorted(latest.collect(), key=lambda r: r["cluster"])
     return int(last), [list(r["center"]) for r in rows], [float(r["weight"]) for r in rows]
 
 
@@ -56,7 +57,7 @@ def online_kmeans(spark: SparkSession, source: str, state: str, checkpoint: str,
             centers[j] = [(centers[j][i] * w + row[f"_s{i}"]) / (w + m) for i in range(d)]
             weights[j] = w + m
         rows = [(int(batch_id), j, [float(v) for v in c], float(weights[j])) for j, c in enumerate(centers)]
-        spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{state}/batch={batch_id}")
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger_once)
