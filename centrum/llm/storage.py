@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from centrum.session import work_path
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet to the shared work folder and read it back.
+
+    The plan starts anew from files that outlive any executor, and Spark knows
+    the table's real size when it chooses between join methods.
+    """
+    path = work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
