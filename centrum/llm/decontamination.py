@@ -36,7 +36,7 @@ def terms(text: Column) -> Column:
 
 def benchmark_phrases(items: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
     """(item, phrase_id, phrase) for every n consecutive words of an item; a shorter item is one phrase."""
-    cut = items.select(F.col(id_col).cast("string").alias("item"), terms(F.col(text_col)).alias("terms")).where(F.size("terms") > 0)
+    cut = items.select(F.col(id_col).cast("string").alias("item"), terms(F.col(text_col)).alias("terms")).where("item IS NOT NULL AND size(terms) > 0")
     at = cut.withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.size("terms") - n + 1, F.lit(1)))))
     phrase = at.select("item", F.slice("terms", F.col("at"), n).alias("phrase"))
     return phrase.select("item", F.xxhash64("phrase").alias("phrase_id"), "phrase").distinct()
@@ -79,7 +79,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10, slack: in
     words of a benchmark item, ``items`` lists those items' ids as sorted
     strings, ``near_items`` those with proximity matches only, and ``spans``
     has start and length of each exact match; ``key`` is a hash of id and text.  Null texts have no words, items
-    without words match nothing, and repeated rows or ids are rows like others.
+    without words or an id match nothing, and repeated rows or ids are rows like others.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
     phrases = stored(benchmark_phrases(items, n, item_col, "text"), "benchmark-phrases")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import decontamination, ngram_join, packing, pseudonyms, quality_mil, substring_dedup, toxicity
+from centrum.llm import decontamination, html_text, line_frequency, ngram_join, packing, pseudonyms, quality_mil, substring_dedup, toxicity
 from centrum.llm.examples import labelled_texts
 
 #: Labelled documents that a classifier is fitted on at most.
@@ -83,3 +83,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.75 or more of their 5-word shingles."""
     found = ngram_join.similar_groups(_table(spark, data_dir, "documents"), 5, 0.75)
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept, with its source as the host."""
+    found = line_frequency.judge_documents(_table(spark, data_dir, "documents"), F.col("source"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", F.size("removed_lines").alias("n_removed_lines"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages"))
