@@ -113,9 +113,13 @@ def _to_count(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterator
         yield packed(held)
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """How many of the n-grams of this part each set shares with another."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _shared(table: pa.Table, parts: int) -> pa.Table:
+    """How many of the n-grams of this part each set shares with another, packed by part of the sets."""
+    join = lambda name, kind: _joined(table, name, kind)
     grams, owner = join("grams", np.uint32), np.repeat(join("owners", np.int64), join("runs", np.int32))
     order = np.argsort(grams, kind="stable")
     grams, owner = grams[order], owner[order]
@@ -123,7 +127,18 @@ def _shared(table: pa.Table) -> pa.Table:
     other = np.r_[False, (owner[1:] != owner[:-1]) & (grams[1:] == grams[:-1])]
     shared = np.repeat(np.logical_or.reduceat(other, heads), np.diff(np.r_[heads, len(grams)]))
     nodes, times = np.unique(owner[shared & (owner != _MANY)], return_counts=True)
-    return pa.table({"node": np.r_[nodes, join("known", np.int64)], "shared": np.r_[times, join("times", np.int64)]})
+    nodes, times = np.r_[nodes, join("known", np.int64)], np.r_[times, join("times", np.int64)]
+    part = (mix(nodes.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, heads = np.unique(part[order], return_index=True)
+    cut = lambda x: [piece.tobytes() for piece in np.split(x[order], heads[1:])] if len(x) else []
+    return pa.table({"part": pa.array(found, pa.int32()), "nodes": pa.array(cut(nodes), pa.binary()), "times": pa.array(cut(times), pa.binary())})
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """(node, shared) of the sets of a part."""
+    nodes, at = np.unique(_joined(table, "nodes", np.int64), return_inverse=True)
+    return pa.table({"node": nodes, "shared": np.bincount(at, _joined(table, "times", np.int64), len(nodes)).astype(np.int64)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -229,7 +244,8 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col:
     total = rows.agg(F.sum("n_ngrams")).first()[0] or 0
     parts = max(1, math.ceil(total / COUNTED_TOGETHER))
     counted = texts.select("text").mapInArrow(lambda b: _to_count(b, n, parts), _COUNTED)
-    shared = counted.groupBy("part").applyInArrow(_shared, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared"))
+    shared = counted.groupBy("part").applyInArrow(lambda t: _shared(t, parts), "part int, nodes binary, times binary")
+    shared = shared.groupBy("part").applyInArrow(_summed, "node long, shared long")
     nodes = rows.where("n_ngrams > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("n_ngrams").alias("n"))
     hopeful = nodes.join(shared, "node").where(F.col("shared") >= F.col("n") * threshold)
     hopeful = stored(hopeful.select("node", "key", (F.col("n") - F.col("shared")).alias("spare")), "hopeful")
