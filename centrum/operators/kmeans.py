@@ -43,7 +43,7 @@ from pyspark.sql.types import (
 
 from centrum.operators import nearest
 from centrum.operators.nearest import xcol
-from centrum.session import default_parallelism
+from centrum.session import default_parallelism, read_if_exists
 
 @dataclass(frozen=True)
 class Run:
@@ -106,8 +106,15 @@ SUMMARY_SCHEMA = StructType([
 # --------------------------------------------------------------------------
 
 def expand_points(points: DataFrame, d: int, col: str = "features", keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns plus the vector as scalar columns ``_x0 .. _x{d-1}``."""
-    return points.select(*keep, *[F.col(col)[i].alias(xcol(i)) for i in range(d)])
+    """``keep`` columns plus the vector as scalar columns ``_x0 .. _x{d-1}``.
+
+    A vector that is null, has another width or holds a value that isn't a
+    finite number fails the job: it would be cut, or spoil a centre.
+    """
+    vector = F.col(col)
+    valid = (F.size(vector) == d) & F.forall(vector, lambda v: F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)))
+    wrong = F.raise_error(F.concat(F.lit(f"every point must have {d} finite values: "), F.coalesce(vector.cast("string"), F.lit("null"))))
+    return points.where(F.when(F.coalesce(valid, F.lit(False)), F.lit(True)).otherwise(wrong.cast("boolean"))).select(*keep, *[F.col(col)[i].alias(xcol(i)) for i in range(d)])
 
 
 # Points per cached partition: each pass costs a fixed overhead per task, so
@@ -313,15 +320,12 @@ def _save_state(spark: SparkSession, path: str, iteration: int, results: dict[in
 
 
 def _load_state(spark: SparkSession, path: str, runs: Sequence[Run]):
-    try:
-        saved = spark.read.parquet(path).select(*_STATE_SCHEMA.fieldNames())
-    except Exception:
-        return None
-    try:
-        complete = (saved.groupBy("iteration").agg(F.countDistinct("run_id").alias("c"), F.first("n_runs").alias("n"))
-                    .where("c = n").agg(F.max("iteration")).first()[0])
-    except Exception:
+    saved = read_if_exists(spark, path)
+    if saved is None:
         return None
+    saved = saved.select(*_STATE_SCHEMA.fieldNames())
+    complete = (saved.groupBy("iteration").agg(F.countDistinct("run_id").alias("c"), F.first("n_runs").alias("n"))
+                .where("c = n").agg(F.max("iteration")).first()[0])
     if complete is None:
         return None
     rows = saved.where(F.col("iteration") == complete).dropDuplicates(["run_id"]).collect()

@@ -44,7 +44,7 @@ def draw_distinct(points: DataFrame, grid: Sequence[tuple[int, int]], seed: int,
                   n_points: int | None = None, oversample: float = 4.0) -> DataFrame:
     """For each ``(run_id, k)`` of ``grid``, draw k points with pairwise different vectors.
 
-    Each distinct vector gets the key ``xxhash64(seed, run_id, vector)``; a
+    Each distinct vector gets 63 bits of ``xxhash64(seed, run_id, vector)`` as key; a
     run takes the k distinct vectors with the smallest keys, which makes every
     k-subset of distinct vectors equally likely, independently per run.  The
     representative ``record_id`` of a vector is its smallest one.
@@ -70,9 +70,9 @@ def draw_distinct(points: DataFrame, grid: Sequence[tuple[int, int]], seed: int,
     run_ids = F.array(*[F.lit(int(r)) for r, _ in grid])
     while True:
         fanned = points.select(F.col(id_col), F.col(col), F.explode(run_ids).alias("run_id"))
-        keyed = fanned.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("run_id"), _normalized(col)))
+        keyed = fanned.withColumn("_h", F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), F.col("run_id"), _normalized(col)), 1))
         if fraction < 1.0:
-            keyed = keyed.where(F.shiftrightunsigned(F.col("_h"), 1) < F.lit(int(fraction * _TWO_63)))
+            keyed = keyed.where(F.col("_h") < F.lit(int(fraction * _TWO_63)))
         distinct = keyed.groupBy("run_id", "_h", col).agg(F.min(id_col).alias(id_col))
         ranked = distinct.withColumn(
             "_rank", F.row_number().over(Window.partitionBy("run_id").orderBy("_h", col)))

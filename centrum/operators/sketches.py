@@ -2,8 +2,9 @@
 
 ``heavy_hitters`` finds the most frequent values with one-sided, bounded
 error.  Each task counts its partition (pandas ``value_counts`` over Arrow
-batches), keeps its ``capacity`` most frequent values and records the count
-of the first value it dropped, ``e_p``.  Any value a task dropped occurs
+batches) and, whenever it holds four times ``capacity`` values and at its end,
+keeps the ``capacity`` most frequent ones, less the count of the first value
+dropped; ``e_p`` is the sum of these counts, so memory stays bounded.  Any value a task dropped occurs
 there at most ``e_p`` times, so summing, per value, its kept counts and
 ``e_p`` for every task that dropped it gives an estimate that is never below
 the true count and exceeds it by at most ``sum(e_p) <= T / (capacity + 1)``
@@ -30,20 +31,28 @@ def heavy_hitter_summary(values: DataFrame, col: str, capacity: int) -> DataFram
     a value is its excess plus that floor.
     """
 
+    def cut(counts):
+        """The most frequent values, less the count of the first one dropped."""
+        counts = counts.sort_values(ascending=False, kind="stable")
+        dropped = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        return counts.iloc[:capacity] - dropped, dropped
+
     def summarize(batches):
-        counts = None
+        counts, floor = None, 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             vc = batch.column(0).to_pandas().value_counts(dropna=True)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > 4 * capacity:
+                counts, dropped = cut(counts)
+                floor += dropped
         if counts is None:
             return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:capacity]
-        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        words = pa.array(list(kept.index) + [None], pa.string())
-        excess = pa.array([int(c) - floor for c in kept.to_numpy()] + [floor], pa.int64())
+        counts, dropped = cut(counts)
+        floor += dropped
+        words = pa.array(list(counts.index) + [None], pa.string())
+        excess = pa.array([int(c) for c in counts.to_numpy()] + [floor], pa.int64())
         yield pa.RecordBatch.from_arrays([words, excess], names=["value", "excess"])
 
     summaries = values.select(F.col(col).alias("value")).mapInArrow(summarize, "value string, excess long")

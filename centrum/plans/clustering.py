@@ -572,11 +572,18 @@ def seed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_file_report(inputs.seed_lines(spark, data_dir))
 
 
-def seed_sets_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed seed line as one row per centre: file_name, line_no, run_id, k, cluster, center."""
-    from centrum.sources.seeds import seed_centres
+def seed_sets_read(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Every well-formed seed line as one row per centre: file_name, line_no, run_id, k, cluster, center.
 
-    return seed_centres(inputs.seed_lines(spark, data_dir))
+    Malformed lines are reported as a table of file_name, line_no and reason at
+    ``report``, a fresh folder in the work folder by default.
+    """
+    from centrum.session import work_path
+    from centrum.sources.seeds import malformed_seed_lines, seed_centres
+
+    lines = inputs.seed_lines(spark, data_dir)
+    malformed_seed_lines(lines).write.parquet(report or work_path(spark, "malformed-seed-lines"))
+    return seed_centres(lines)
 
 
 # --------------------------------------------------------------------------

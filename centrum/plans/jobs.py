@@ -115,10 +115,10 @@ def merge_current_versions(spark: SparkSession, deliveries: DataFrame, table: st
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest committed version number of a versioned table (folders ``version=N``), or None."""
-    try:
-        versions = spark.read.parquet(table).select("version").distinct().collect()
-    except Exception:
-        return None
+    from centrum.session import read_if_exists
+
+    found = read_if_exists(spark, table)
+    versions = [] if found is None else found.select("version").distinct().collect()
     return max((int(r["version"]) for r in versions), default=None)
 
 
@@ -220,19 +220,24 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
 
 def multi_run_kmeans_job(spark: SparkSession, seed_file: str, points_path: str, output: str, tol: float = 1e-3,
                          max_iter: int = 100, overwrite: bool = False, width: int | None = None) -> km.FitResult:
-    """Fit every run of a seed file on a table of points (``features`` array) and
+    """Fit every run of one or more seed files on a table of points (``features`` array) and
     write each run's centres as one ``(k,List(List(...), ...))`` line.
 
-    Malformed seed lines are rejected (and written to ``output/malformed``);
+    Runs are numbered over all files, in file and line order; ``output/runs``
+    has the file of each.  Malformed seed lines are rejected (and written to ``output/malformed``);
     the fit fails when no line is well-formed or widths differ from the points.
     """
     lines = read_numbered_lines(spark, seed_file).withColumnRenamed("value", "line")
     points = spark.read.parquet(points_path).select("features")
     d = width or len(points.first()["features"])
-    name = lines.select("file_name").first()["file_name"]
-    check_seed_file(lines, name, d)
+    runs, files = [], []
+    for name in sorted(r["file_name"] for r in lines.select("file_name").distinct().collect()):
+        check_seed_file(lines, name, d)
+        for run in runs_of_file(lines, name):
+            files.append((len(runs), name, run.run_id))
+            runs.append(km.Run(len(runs), run.k, run.centers))
     malformed_seed_lines(lines).write.mode(_mode(overwrite)).parquet(f"{output}/malformed")
-    runs = runs_of_file(lines, name)
+    spark.createDataFrame(files, "run_id int, file_name string, run_in_file int").write.mode(_mode(overwrite)).parquet(f"{output}/runs")
     result = km.fit(points, runs, tol=tol, max_iter=max_iter)
     write_lines(run_centroid_lines(km.centroids_df(spark, result)), f"{output}/centers", mode=_mode(overwrite),
                 order_by=["run_id"])

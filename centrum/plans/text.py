@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from centrum.operators import text as ops
 from centrum.operators.sketches import top_heavy_hitters
+from centrum.session import work_path
+from centrum.sources.grids import invalid_requests
+from centrum.sources.points import malformed_point_lines
 from centrum.sinks.text import pair_lines, write_lines
 from centrum.sources.grids import run_grid as parse_grid
 from centrum.sources.points import parse_point_lines
@@ -75,14 +78,26 @@ def approx_top_words(spark: SparkSession, data_dir: str, n: int = 100, relative_
     return top.select("rank", F.col("value").alias("word"), "n_est")
 
 
-def run_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster-count lists read into runs: file_name, line_no, run_id, k, restart."""
-    return parse_grid(read_table(spark, data_dir, "k_requests"))
+def run_grid(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Cluster-count lists read into runs: file_name, line_no, run_id, k, restart.
 
+    Invalid lines are reported as a table at ``report``, a fresh folder in the
+    work folder by default.
+    """
+    requests = read_table(spark, data_dir, "k_requests")
+    invalid_requests(requests).write.parquet(report or work_path(spark, "invalid-requests"))
+    return parse_grid(requests)
 
-def point_lines_read(spark: SparkSession, data_dir: str, width: int = 14) -> DataFrame:
-    """Well-formed 14-value point lines, once per point_id: point_id, file_name, features."""
-    return parse_point_lines(read_table(spark, data_dir, "point_lines"), width=width)
+
+def point_lines_read(spark: SparkSession, data_dir: str, width: int = 14, report: str | None = None) -> DataFrame:
+    """Well-formed 14-value point lines, once per point_id: point_id, file_name, features.
+
+    Malformed lines are reported as a table with their reasons at ``report``, a
+    fresh folder in the work folder by default.
+    """
+    lines = read_table(spark, data_dir, "point_lines")
+    malformed_point_lines(lines, width).write.parquet(report or work_path(spark, "malformed-point-lines"))
+    return parse_point_lines(lines, width=width)
 
 
 # --------------------------------------------------------------------------

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  AQE re-plans joins and coalesces the many tiny
 # partitions of the per-iteration aggregates; skew join splits hot keys.
@@ -34,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     with ``SparkContext.setCheckpointDir``), which every executor can reach.
-    Only when nothing is configured, as in a local test session, a fresh
-    temporary folder is created and registered.
+    Only when nothing is configured in a local session, a fresh temporary
+    folder is created and registered; on a cluster the executors couldn't read
+    each other's files there, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,11 +45,23 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="centrum-checkpoint-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there; other errors surface."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/centrum-work/{name}-{uuid.uuid4().hex[:12]}"

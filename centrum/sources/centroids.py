@@ -34,7 +34,6 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     A model is k lines; the check collects one small row per model.
     """
     lines = read_numbered_lines(spark, path)
-    lines = lines.where(F.btrim(F.col("value"), F.lit(WHITESPACE)) != "")
     parsed = parse_centroid_lines(lines)
     check = parsed.agg(
         F.count(F.col("reason")).alias("bad"),

@@ -8,26 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, every column a string.
 
-    The schema is given, so Spark never samples the files to infer types;
-    values keep their leading and trailing spaces, and quoting keeps commas,
-    quotes and padding intact.  Columns are matched to the header by name.
+    Column names and their order come from the header; a file whose header
+    differs from the first one's fails the read.  Values keep their leading and
+    trailing spaces, and quoting keeps commas, quotes and padding intact.
+    ``multi_line=False`` lets Spark split large files whose values have no line
+    breaks.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    return (
+    header = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path).columns
+    schema = StructType([StructField(c, StringType()) for c in header])
+    found = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return found.select(*columns)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

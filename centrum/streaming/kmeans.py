@@ -18,15 +18,15 @@ from centrum.operators import nearest
 from centrum.operators.kmeans import Run, expand_points
 from centrum.operators.scaling import ScalerStats, scale_minmax
 from centrum.schema import FEATURES
+from centrum.session import read_if_exists
 from centrum.streaming.flights import _start, _typed_changes, flight_stream
 
 STATE_SCHEMA = "batch_id long, cluster int, center array<double>, weight double"
 
 
 def _load_state(spark: SparkSession, state: str):
-    try:
-        saved = spark.read.parquet(state)
-    except Exception:
+    saved = read_if_exists(spark, state)
+    if saved is None:
         return None
     last = saved.agg(F.max("batch_id")).first()[0]
     if last is None:
