@@ -137,7 +137,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
         texts.select("key", "text").mapInArrow(lambda b: _paths(b, window), "key long, anchor long, path long, start long, length int"), "paths")
 
     anchors = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
-    anchors = anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branching"))
+    # Stored, so that the join has an exchange of its own on both sides and Spark can split a hot anchor.
+    anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branching")), "anchors")
     repeated = stored(paths.join(anchors, "anchor"), "repeated-anchors")
     whole = repeated.where("not branching").select("key", "start", "length")
 
