@@ -11,9 +11,12 @@ The join finds every pair above the threshold without comparing all pairs:
    difference.  The threshold bounds that difference by d; hence among the
    first d + 1 filled blocks one at least is equal (pigeonhole), and sets are
    joined on blocks.
-4. Candidates are verified on the exact sets: first every set against one pivot
-   of each block, then the sets that are still apart against all others there,
-   which a bit sketch narrows down.
+4. Every set meets one pivot of each block.  Longer parity sketches, a sixteenth
+   of a set's size, rule out most pairs that only share a passage.  The exact
+   sets travel for each set's nearest pivot first, and for its other pivots only
+   while they are still apart.
+5. Sets that are apart after that meet all others of their blocks, again behind
+   the sketches.
 
 So a group of near copies costs one comparison per copy, not one per pair.
 """
@@ -35,7 +38,7 @@ from centrum.llm.words import hashed_words, mix, ngrams
 
 #: N-grams counted by one task at a time.
 COUNTED_TOGETHER = 2_000_000
-#: 64-bit words of the bit sketch that narrows candidates down.
+#: 64-bit words of the short sketch that narrows pairs down inside a join.
 SKETCH = 8
 _MANY = 0
 
@@ -141,16 +144,28 @@ def _summed(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "shared": np.bincount(at, _joined(table, "times", np.int64), len(nodes)).astype(np.int64)})
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Parity bits, four to eight for each n-gram; each n-gram flips one bit."""
+    bits = 1 << max(9, (4 * len(grams) - 1).bit_length())
+    at = (mix(grams) >> np.uint64(20)).astype(np.int64) % bits
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8))
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set with ``size`` bytes."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Exact sets with a parity sketch of SKETCH * 64 bits: each n-gram flips one bit."""
-    names = ["node", "n", "spare", "grams", *(f"s{i}" for i in range(SKETCH))]
+    """Exact sets with their sketch and its short form in SKETCH numbers."""
+    names = ["node", "n", "spare", "grams", "sketch", *(f"s{i}" for i in range(SKETCH))]
     for batch in batches:
         rows = []
         for row, grams in ngram_sets(batch.column("text"), n):
-            bits = np.bincount((mix(grams) >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
-            rows.append((batch.column("node")[row].as_py(), len(grams), batch.column("spare")[row].as_py(), grams.tobytes(), *np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()))
+            bits = sketch(grams)
+            rows.append((batch.column("node")[row].as_py(), len(grams), batch.column("spare")[row].as_py(), grams.tobytes(), bits.tobytes(), *folded(bits, 8 * SKETCH).view(np.int64).tolist()))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if name == "grams" else pa.int64()) for x, name in zip(zip(*rows), names)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if name in ("grams", "sketch") else pa.int64()) for x, name in zip(zip(*rows), names)], names)
 
 
 def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
@@ -183,6 +198,33 @@ def _signatures(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), *(pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("node", "n", "spare"))], ["signature", "node", "n", "spare"])
 
 
+def _close(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, differ) of the pairs whose sketches allow the threshold; ``differ`` is the number of differing bits."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                size = min(len(x), len(y))
+                differ.append(int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum()))
+            differ = np.array(differ, np.int64)
+            keep = differ <= batch.column("sizes").to_numpy() * ((1 - threshold) / (1 + threshold)) + 1e-6
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(differ)], ["a", "b", "differ"]).filter(pa.array(keep))
+
+    x, y = (sets.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(v)) for k, v in (("b", "y"), ("a", "x")))
+    met = pairs.join(x, "b").join(y, "a").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "x", "y")
+    return met.mapInArrow(check, "a long, b long, differ long")
+
+
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs (a, b) that ``links`` don't connect, directly or through others."""
+    label = stored(connected_components(links), "labels")
+    for end in ("a", "b"):
+        pairs = pairs.join(label.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
 
@@ -209,7 +251,10 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     pivots = stored(pivots.select("signature", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n")), "pivots")
     met = rows.join(pivots, "signature")
     pairs = met.where((F.col("node") != F.col("pivot")) & alike("n", "pivot_n")).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    near = stored(_verified(pairs, sets, threshold), "links")
+    close = stored(_close(pairs, sets, threshold), "close-pairs")
+    nearest = close.groupBy("b").agg(F.min(F.struct("differ", "a")).alias("to")).select(F.col("to.a").alias("a"), "b")
+    near = stored(_verified(nearest, sets, threshold), "nearest-links")
+    near = stored(near.union(_verified(_still_apart(close, near), sets, threshold)), "links")
 
     label = stored(connected_components(near), "labels")
     labelled = met.select("signature", "node", "n", "pivot").join(label, "node", "left")
@@ -224,7 +269,7 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
         (F.col("label") != F.col("x_label")) & ((F.col("label") == F.col("main")) | (F.col("x_node") < F.col("node"))) & (F.col("node") != F.col("pivot"))
         & alike("n", "x_n") & (differ <= (F.col("n") + F.col("x_n")) * ((1 - threshold) / (1 + threshold)) + 1e-6))
     rest = rest.select(F.col("x_node").alias("a"), F.col("node").alias("b")).distinct()
-    return near.union(_verified(rest, sets, threshold))
+    return near.union(_verified(_close(rest, sets, threshold).select("a", "b"), sets, threshold))
 
 
 def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -250,7 +295,7 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col:
     hopeful = nodes.join(shared, "node").where(F.col("shared") >= F.col("n") * threshold)
     hopeful = stored(hopeful.select("node", "key", (F.col("n") - F.col("shared")).alias("spare")), "hopeful")
     sets = texts.select("key", "text").join(hopeful, "key").select("node", "spare", "text")
-    sets = stored(sets.mapInArrow(lambda b: _sets(b, n), "node long, n long, spare long, grams binary, " + ", ".join(f"s{i} long" for i in range(SKETCH))).dropDuplicates(["node"]), "sets")
+    sets = stored(sets.mapInArrow(lambda b: _sets(b, n), "node long, n long, spare long, grams binary, sketch binary, " + ", ".join(f"s{i} long" for i in range(SKETCH))).dropDuplicates(["node"]), "sets")
 
     label = stored(connected_components(_links(sets, threshold)), "groups")
     rows = rows.join(label, "node", "left").withColumn("label", F.coalesce("component", "node"))

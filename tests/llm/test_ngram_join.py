@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from centrum.llm.ngram_join import signatures, similar_groups
+from centrum.llm.ngram_join import folded, signatures, similar_groups, sketch
 from tests.llm.conftest import UPPER, words
 
 
@@ -42,3 +42,13 @@ def test_sets_above_the_threshold_share_a_signature():
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_differing_sketch_bits_never_exceed_the_symmetric_difference():
+    r = np.random.default_rng(2)
+    for size, other in [(1, 3), (100, 100), (130, 700), (900, 1100), (3000, 2500)]:
+        both = r.integers(0, 2**63, min(size, other) // 2, dtype=np.uint64)
+        x, y = (np.unique(np.r_[both, r.integers(0, 2**63, n - len(both), dtype=np.uint64)]) for n in (size, other))
+        short = min(len(sketch(x)), len(sketch(y)))
+        differ = np.bitwise_count(folded(sketch(x), short) ^ folded(sketch(y), short)).sum()
+        assert differ <= len(np.setxor1d(x, y))
