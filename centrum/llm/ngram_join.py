@@ -40,6 +40,8 @@ from centrum.llm.words import hashed_words, mix, ngrams
 COUNTED_TOGETHER = 2_000_000
 #: 64-bit words of the short sketch that narrows pairs down inside a join.
 SKETCH = 8
+#: Bits of the bitmap that keeps rows without a match out of a shuffle: 16 MB, whatever the input.
+FILTER_BITS = 1 << 27
 _MANY = 0
 
 
@@ -198,6 +200,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), *(pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("node", "n", "spare"))], ["signature", "node", "n", "spare"])
 
 
+def matching(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose number in ``column`` is in ``keys(key)``, and a few others.
+
+    For the large side of a join: a bitmap of fixed size is looked up before the shuffle.
+    """
+    bit = lambda name: F.pmod(F.col(name), F.lit(FILTER_BITS))
+    bitmap = keys.groupBy(F.bitmap_bucket_number(bit("key")).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit("key"))).alias("_bits"))
+    at = F.bitmap_bit_position(bit(column))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = table.withColumn("_bucket", F.bitmap_bucket_number(bit(column))).join(F.broadcast(bitmap), "_bucket")
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(table.columns)
+
+
 def _close(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """(a, b, differ) of the pairs whose sketches allow the threshold; ``differ`` is the number of differing bits."""
 
@@ -239,7 +254,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 keep.append(common >= threshold * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x, y = (sets.select(F.col("node").alias(k), F.col("grams").alias(v)) for k, v in (("b", "y"), ("a", "x")))
+    pairs = stored(pairs, "pairs")
+    x, y = (matching(sets.select(F.col("node").alias(k), F.col("grams").alias(v)), k, pairs.select(F.col(k).alias("key"))) for k, v in (("b", "y"), ("a", "x")))
     return pairs.join(x, "b").join(y, "a").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
@@ -294,7 +310,7 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.75, id_col:
     nodes = rows.where("n_ngrams > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("n_ngrams").alias("n"))
     hopeful = nodes.join(shared, "node").where(F.col("shared") >= F.col("n") * threshold)
     hopeful = stored(hopeful.select("node", "key", (F.col("n") - F.col("shared")).alias("spare")), "hopeful")
-    sets = texts.select("key", "text").join(hopeful, "key").select("node", "spare", "text")
+    sets = matching(texts.select("key", "text"), "key", hopeful.select("key")).join(hopeful, "key").select("node", "spare", "text")
     sets = stored(sets.mapInArrow(lambda b: _sets(b, n), "node long, n long, spare long, grams binary, sketch binary, " + ", ".join(f"s{i} long" for i in range(SKETCH))).dropDuplicates(["node"]), "sets")
 
     label = stored(connected_components(_links(sets, threshold)), "groups")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from centrum.llm.ngram_join import folded, signatures, similar_groups, sketch
+from centrum.llm.ngram_join import folded, matching, signatures, similar_groups, sketch
 from tests.llm.conftest import UPPER, words
 
 
@@ -52,3 +52,10 @@ def test_differing_sketch_bits_never_exceed_the_symmetric_difference():
         short = min(len(sketch(x)), len(sketch(y)))
         differ = np.bitwise_count(folded(sketch(x), short) ^ folded(sketch(y), short)).sum()
         assert differ <= len(np.setxor1d(x, y))
+
+
+def test_bitmap_keeps_every_match_and_little_else(spark):
+    rows = spark.range(20000).selectExpr("xxhash64(id) AS number", "id")
+    found = {r.id for r in matching(rows, "number", rows.where("id % 10 = 0").selectExpr("number AS key")).collect()}
+    assert set(range(0, 20000, 10)) <= found and len(found) < 2100
+    assert matching(rows, "number", rows.where("id < 0").selectExpr("number AS key")).count() == 0
