@@ -24,6 +24,7 @@ Design
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -37,6 +38,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    StringType,
     StructField,
     StructType,
 )
@@ -118,12 +120,15 @@ def expand_points(points: DataFrame, d: int, col: str = "features", keep: Sequen
 
 
 # Points per cached partition: each pass costs a fixed overhead per task, so
-# small tables use few tasks; large ones fill every task slot.
+# small tables use few tasks and larger ones fill every task slot.  Beyond that
+# partitions grow in number, not in size, so that one always fits a task's memory.
 POINTS_PER_TASK = 5_000
+MAX_POINTS_PER_TASK = 500_000
 
 
 def partitions_for(spark: SparkSession, n_points: int) -> int:
-    return max(1, min(default_parallelism(spark), math.ceil(n_points / POINTS_PER_TASK)))
+    wanted = min(default_parallelism(spark), math.ceil(n_points / POINTS_PER_TASK))
+    return max(1, wanted, math.ceil(n_points / MAX_POINTS_PER_TASK))
 
 
 def prepare_points(points: DataFrame, d: int, col: str = "features", keep: Sequence[str] = (),
@@ -131,7 +136,7 @@ def prepare_points(points: DataFrame, d: int, col: str = "features", keep: Seque
     """Expanded points spread evenly over ``partitions`` tasks and persisted for many passes.
 
     Without ``partitions`` the count of points (given, or counted here)
-    decides: about ``POINTS_PER_TASK`` per task, at most one task per slot.
+    decides (``partitions_for``).
     """
     spark = points.sparkSession
     if partitions is None:
@@ -140,6 +145,11 @@ def prepare_points(points: DataFrame, d: int, col: str = "features", keep: Seque
     return expanded.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def vectors(points_x: DataFrame, d: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns and ``features``: prepared points back in vector form."""
+    return points_x.select(*keep, F.array(*[F.col(xcol(i)) for i in range(d)]).alias("features"))
+
+
 # --------------------------------------------------------------------------
 # Passes
 # --------------------------------------------------------------------------
@@ -229,6 +239,7 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
     ``state_path`` saves the state after every iteration and resumes from the
     last complete save; ``stop_after`` ends this call after that many
     iterations in total (a later call with the same ``state_path`` continues).
+    State saved for other initial centres or settings is an error.
     """
     if not runs:
         return FitResult([])
@@ -244,7 +255,8 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
     points_x = prepared if prepared is not None else prepare_points(points, d, col)
     n_partitions = points_x.rdd.getNumPartitions()
     try:
-        state = _load_state(spark, state_path, runs) if state_path else None
+        origin = _fingerprint(runs, dims, on_empty, tol)
+        state = _load_state(spark, state_path, runs, origin) if state_path else None
         if state is None:
             current = {r.run_id: r for r in runs}
             results = {
@@ -278,7 +290,7 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
                 if converged or iteration >= max_iter:
                     done.add(run.run_id)
             if state_path:
-                _save_state(spark, state_path, iteration, results, done, len(runs))
+                _save_state(spark, state_path, iteration, results, done, len(runs), origin)
         return FitResult([results[rid] for rid in sorted(results)])
     finally:
         if own_cache:
@@ -290,6 +302,7 @@ def fit(points: DataFrame, runs: Sequence[Run], tol: float = 1e-3, max_iter: int
 # --------------------------------------------------------------------------
 
 _STATE_SCHEMA = StructType([
+    StructField("origin", StringType()),
     StructField("iteration", IntegerType()),
     StructField("n_runs", IntegerType()),
     StructField("run_id", IntegerType()),
@@ -308,10 +321,15 @@ _STATE_SCHEMA = StructType([
 ])
 
 
+def _fingerprint(runs: Sequence[Run], dims: int | None, on_empty: str, tol: float) -> str:
+    """Identifies the initial centres and the settings that decide how a fit goes on."""
+    return hashlib.sha256(repr((list(runs), dims, on_empty, tol)).encode()).hexdigest()
+
+
 def _save_state(spark: SparkSession, path: str, iteration: int, results: dict[int, RunResult],
-                done: set[int], n_runs: int) -> None:
+                done: set[int], n_runs: int, origin: str) -> None:
     rows = [
-        (iteration, n_runs, r.run_id, r.k, r.centers, r.previous_centers, r.counts, r.iterations,
+        (origin, iteration, n_runs, r.run_id, r.k, r.centers, r.previous_centers, r.counts, r.iterations,
          r.converged, r.run_id in done, [tuple(t) for t in r.trace])
         for r in results.values()
     ]
@@ -319,10 +337,12 @@ def _save_state(spark: SparkSession, path: str, iteration: int, results: dict[in
      .write.mode("append").parquet(f"{path}/step={iteration:06d}"))
 
 
-def _load_state(spark: SparkSession, path: str, runs: Sequence[Run]):
+def _load_state(spark: SparkSession, path: str, runs: Sequence[Run], origin: str):
     saved = read_if_exists(spark, path)
     if saved is None:
         return None
+    if not saved.where(~F.col("origin").eqNullSafe(origin)).isEmpty():
+        raise ValueError(f"{path} holds the state of a fit with other initial centres or settings")
     saved = saved.select(*_STATE_SCHEMA.fieldNames())
     complete = (saved.groupBy("iteration").agg(F.countDistinct("run_id").alias("c"), F.first("n_runs").alias("n"))
                 .where("c = n").agg(F.max("iteration")).first()[0])

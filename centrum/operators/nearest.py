@@ -5,8 +5,7 @@ Why a kernel
 The assignment step compares every point with every centre: k x d
 subtract-multiply-add terms per point and run.  Written as Spark SQL
 expressions, k = 25 and d = 13 already produce a generated method too large
-for the JVM to compile, and the pass runs interpreted (about 13 s per pass
-over 168k points on 8 cores, against about 1 s here).  So the comparison
+for the JVM to compile, and the pass runs interpreted.  So the comparison
 runs in ``mapInArrow``: Spark hands each task Arrow batches of its
 partition, NumPy computes the distance matrix per batch, and the task emits
 either one row per point or, for fitting, only per-(run, cluster) partial
@@ -37,6 +36,9 @@ from pyspark.sql import functions as F
 # itself does not have to be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Distances held at once by a task: a tile fits the processor's cache.
+TILE_VALUES = 65_536
+
 # Upper bound on runs x clusters x dimensions shipped with each task.
 MAX_MODEL_VALUES = 4_000_000
 
@@ -76,6 +78,25 @@ def _stacked(models: list[tuple[int, np.ndarray]]):
     return centers, bounds
 
 
+def nearest_centres(x: np.ndarray, centers: np.ndarray, bounds: Sequence[tuple[int, int, int]], dims: int):
+    """Per run of ``bounds``: each point's nearest centre and its squared distance.
+
+    Points are handled in tiles, so memory depends on the number of centres and
+    not on points x centres.  Rows are independent: results don't depend on the tiling.
+    """
+    best = np.empty((len(bounds), x.shape[0]), np.int64)
+    d2 = np.empty((len(bounds), x.shape[0]))
+    step = max(1, TILE_VALUES // max(1, centers.shape[0]))
+    for start in range(0, x.shape[0], step):
+        tile = squared_distances(x[start:start + step], centers, dims)
+        rows = np.arange(tile.shape[0])
+        for run, (_, lo, hi) in enumerate(bounds):
+            found = np.argmin(tile[:, lo:hi], axis=1)
+            best[run, start:start + step] = found
+            d2[run, start:start + step] = tile[rows, lo + found]
+    return best, d2
+
+
 def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
     cols = [batch.column(xcol(i)).to_numpy(zero_copy_only=False) for i in range(d)]
     return np.column_stack(cols).astype(np.float64, copy=False) if cols else np.zeros((batch.num_rows, 0))
@@ -107,13 +128,8 @@ def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | No
             if batch.num_rows == 0:
                 continue
             x = _matrix(batch, d)
-            rows = np.arange(x.shape[0])
-            d2_all = squared_distances(x, stacked, dd)
-            for rid, lo, hi in bounds:
+            for (rid, lo, hi), best, bd2 in zip(bounds, *nearest_centres(x, stacked, bounds, dd)):
                 m = hi - lo
-                d2 = d2_all[:, lo:hi]
-                best = np.argmin(d2, axis=1)
-                bd2 = d2[rows, best]
                 a = acc[rid]
                 a[0] += np.bincount(best, minlength=m)
                 for i in range(d):
@@ -169,17 +185,13 @@ def assign_points(points_x: DataFrame, runs: Sequence, d: int, keep: Sequence[st
     keep = list(keep)
 
     def kernel(batches):
+        stacked, bounds = _stacked(models)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = _matrix(batch, d)
-            rows = np.arange(x.shape[0])
-            for rid, centers in models:
-                d2 = squared_distances(x, centers, dd)
-                best = np.argmin(d2, axis=1)
-                if upd is None:
-                    bd2 = d2[rows, best]
-                else:
+            for (rid, _, _), best, bd2 in zip(bounds, *nearest_centres(x, stacked, bounds, dd)):
+                if upd is not None:
                     diff = x[:, :dd] - upd[rid][best, :dd]
                     bd2 = np.zeros(x.shape[0])
                     for i in range(dd):

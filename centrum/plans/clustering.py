@@ -149,6 +149,10 @@ class PreparedPoints:
             raw.unpersist()
         self.points = inputs.scaled_flight_points(spark, data_dir, keep=keep, stats=self.stats).points
 
+    def draw(self, grid: list[tuple[int, int]], seed: int) -> DataFrame:
+        """Initial centres for each (run id, k), drawn from the cached points."""
+        return draw_distinct(km.vectors(self.x, D, ("record_id",)), grid, seed, n_points=self.stats.n[0])
+
     def __enter__(self):
         return self
 
@@ -428,7 +432,7 @@ def random_restart_grid(spark: SparkSession, data_dir: str, grid_file: str = inp
     """Random initial centres for every run of a k list with restarts; fit all; cost and iterations per run."""
     grid = inputs.grid_of(spark, data_dir, grid_file)
     with PreparedPoints(spark, data_dir) as pp:
-        drawn = draw_distinct(pp.points, [(r, k) for r, k, _ in grid], seed)
+        drawn = pp.draw([(r, k) for r, k, _ in grid], seed)
         runs = runs_from_draw(drawn, {r: k for r, k, _ in grid})
         result = km.fit(pp.points, runs, tol=inputs.TOL, max_iter=inputs.MAX_ITER_MULTI, prepared=pp.x)
         costs = {r["run_id"]: r for r in km.run_costs(pp.x, km.final_runs(result), D).collect()}
@@ -438,18 +442,11 @@ def random_restart_grid(spark: SparkSession, data_dir: str, grid_file: str = inp
     return spark.createDataFrame(rows, "run_id int, k int, restart int, iterations int, converged boolean, sum_dist double")
 
 
-def fit_random(points: DataFrame, k: int, seed: int, tol: float, max_iter: int, d: int,
-               prepared: DataFrame | None = None) -> km.FitResult:
-    """Draw ``k`` distinct points as initial centres and fit one run."""
-    drawn = draw_distinct(points, [(0, k)], seed)
-    runs = runs_from_draw(drawn, {0: k})
-    return km.fit(points, runs, tol=tol, max_iter=max_iter, prepared=prepared)
-
-
 def flight_kmeans(spark: SparkSession, data_dir: str, k: int = 25, seed: int = inputs.DEFAULT_SEED) -> DataFrame:
     """Flights clustered end to end from ``k`` random initial centres: cluster, center, n."""
     with PreparedPoints(spark, data_dir) as pp:
-        result = fit_random(pp.points, k, seed, inputs.TOL, inputs.MAX_ITER_SINGLE, D, prepared=pp.x)
+        runs = runs_from_draw(pp.draw([(0, k)], seed), {0: k})
+        result = km.fit(pp.points, runs, tol=inputs.TOL, max_iter=inputs.MAX_ITER_SINGLE, prepared=pp.x)
         return _model_rows(spark, result)
 
 
@@ -472,7 +469,7 @@ def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10, seed: int
     pts, d = embedding_points(spark, data_dir)
     px = km.prepare_points(pts, d, keep=("vec_id",))
     try:
-        drawn = draw_distinct(pts, [(0, k)], seed, id_col="vec_id")
+        drawn = draw_distinct(km.vectors(px, d, ("vec_id",)), [(0, k)], seed, id_col="vec_id")
         runs = runs_from_draw(drawn, {0: k})
         result = km.fit(pts, runs, tol=inputs.TOL, max_iter=inputs.MAX_ITER_MULTI, prepared=px)
     finally:
@@ -502,7 +499,7 @@ def lineitem_kmeans(spark: SparkSession, data_dir: str, k: int = 25, seed: int =
     d = len(LINEITEM_FEATURES)
     px = km.prepare_points(pts, d, keep=("row_id",), n_points=stats.n[0])
     try:
-        drawn = draw_distinct(pts, [(0, k)], seed, id_col="row_id")
+        drawn = draw_distinct(km.vectors(px, d, ("row_id",)), [(0, k)], seed, id_col="row_id", n_points=stats.n[0])
         runs = runs_from_draw(drawn, {0: k})
         result = km.fit(pts, runs, tol=inputs.TOL, max_iter=inputs.MAX_ITER_SINGLE, prepared=px)
     finally:
