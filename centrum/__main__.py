@@ -4,9 +4,14 @@ Jobs:
   flight-kmeans   INPUT_CSV OUTPUT [--k 25 --tol 0.001 --max-iter 200 --seed 42 --overwrite]
   multi-run       SEED_FILE POINTS_PARQUET OUTPUT [--tol 0.001 --max-iter 100 --overwrite]
   seed-file       POINTS_PARQUET OUTPUT --k 2 3 4 ... [--seed 42 --overwrite]
-  scale           FLIGHTS_PARQUET OUTPUT [--overwrite]
-  load            FLIGHTS_PARQUET OUTPUT
+  choose-k        RUN_CENTRES POINTS_PARQUET OUTPUT [--overwrite]
+  scale           FLIGHTS OUTPUT [--csv --overwrite]
+  load            FLIGHTS OUTPUT [--csv]
   word-count      INPUT_TEXT OUTPUT [--overwrite]
+
+``seed-file``, ``multi-run`` and ``choose-k`` take the points that ``scale``
+writes (OUTPUT/scaled); ``choose-k`` takes the centres that ``multi-run``
+writes (OUTPUT/centers).  FLIGHTS is Parquet, or CSV with a header (``--csv``).
 """
 
 from __future__ import annotations
@@ -45,14 +50,22 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--overwrite", action="store_true")
 
+    p = sub.add_parser("choose-k", help="compare fitted runs and keep the cheapest for each k")
+    p.add_argument("centers")
+    p.add_argument("points")
+    p.add_argument("output")
+    p.add_argument("--overwrite", action="store_true")
+
     p = sub.add_parser("scale", help="min-max scale the features of valid current flight records")
     p.add_argument("input")
     p.add_argument("output")
+    p.add_argument("--csv", action="store_true")
     p.add_argument("--overwrite", action="store_true")
 
     p = sub.add_parser("load", help="load flight deliveries into the typed feature table and quarantine")
     p.add_argument("input")
     p.add_argument("output")
+    p.add_argument("--csv", action="store_true")
 
     p = sub.add_parser("word-count", help="count space-separated tokens and write (word,count) lines")
     p.add_argument("input")
@@ -63,6 +76,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"centrum-{args.job}")
     from centrum.plans import jobs
 
+    def flights():
+        return jobs.read_flight_csv(spark, args.input) if args.csv else spark.read.parquet(args.input)
+
     if args.job == "flight-kmeans":
         report = jobs.flight_kmeans_job(spark, args.input, args.output, args.k, args.tol, args.max_iter, args.seed,
                                         args.overwrite)
@@ -73,12 +89,14 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps([{"run_id": r.run_id, "k": r.k, "iterations": r.iterations, "converged": r.converged}
                           for r in result.runs]))
     elif args.job == "seed-file":
-        points = spark.read.parquet(args.points).select("record_id", "features")
+        points = jobs.read_points(spark, args.points).select("record_id", "features")
         jobs.seed_file_build_job(spark, points, args.k, args.output, args.seed, args.overwrite)
+    elif args.job == "choose-k":
+        jobs.compare_runs_job(spark, args.centers, args.points, args.output, args.overwrite)
     elif args.job == "scale":
-        jobs.feature_scaling_job(spark, spark.read.parquet(args.input), args.output, args.overwrite)
+        jobs.feature_scaling_job(spark, flights(), args.output, args.overwrite)
     elif args.job == "load":
-        jobs.flight_features_load(spark, spark.read.parquet(args.input), args.output)
+        jobs.flight_features_load(spark, flights(), args.output)
     elif args.job == "word-count":
         jobs.word_count_job(spark, args.input, args.output, args.overwrite)
 

@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -450,6 +452,25 @@ def flight_kmeans(spark: SparkSession, data_dir: str, k: int = 25, seed: int = i
         return _model_rows(spark, result)
 
 
+def cluster_drift(spark: SparkSession, data_dir: str, since: str = "2026-07-01 00:00:00") -> DataFrame:
+    """How far each centre moves between the points loaded before ``since`` and those loaded later.
+
+    The second model starts from the centres of the first, so that cluster ids
+    correspond; both share one scale.
+    """
+    with PreparedPoints(spark, data_dir, keep=("record_id", "loaded_at")) as pp:
+        later = F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(since))
+        runs = inputs.seed_runs(spark, data_dir, inputs.SINGLE_K25)
+        models = []
+        for part in (pp.x.where(~later), pp.x.where(later)):
+            fitted = km.fit(pp.points, runs, tol=inputs.TOL, max_iter=inputs.MAX_ITER_SINGLE, prepared=part)
+            models.append(fitted.runs[0])
+            runs = km.final_runs(fitted)
+    old, new = models
+    rows = [(j, a, b, int(n), int(m), math.dist(a, b)) for j, (a, b, n, m) in enumerate(zip(old.centers, new.centers, old.counts, new.counts))]
+    return spark.createDataFrame(rows, "cluster int, old_center array<double>, new_center array<double>, n_old long, n_new long, drift double")
+
+
 def embedding_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Embeddings usable as points: non-null, finite, of the most common length (ties to the longer)."""
     from centrum.sources.tables import read_table

@@ -9,6 +9,7 @@ feature table) add a new version instead of rewriting the one being read.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from centrum.functions.numbers import WHITESPACE
 from centrum.operators import kmeans as km
+from centrum.operators.nearest import cluster_partials
 from centrum.operators.sampling import draw_distinct
 from centrum.operators.scaling import ScalerStats, fit_scaler, scale_minmax, stats_table
 from centrum.operators.text import word_count
 from centrum.operators.validation import feature_errors, valid_points
+from centrum.operators.vectors import assemble
 from centrum.operators.versions import current_versions
-from centrum.schema import FEATURES, FLIGHT_COLUMNS, FLIGHT_CSV_SCHEMA
+from centrum.schema import FEATURES, FLIGHT_COLUMNS
 from centrum.sinks.text import centroid_lines, pair_lines, run_centroid_lines, write_lines
+from centrum.sources.centroids import read_run_centroids
 from centrum.sources.csv import read_csv_strings
 from centrum.sources.seeds import check_seed_file, malformed_seed_lines, runs_of_file
 from centrum.sources.text import read_lines, read_numbered_lines
@@ -38,18 +42,39 @@ def _mode(overwrite: bool) -> str:
 # Flight records
 # --------------------------------------------------------------------------
 
-def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_flight_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Raw flight CSV exports (header, every column a string) typed to the flight schema.
 
-    ``record_id`` and ``loaded_at`` are cast; every feature stays text for
-    validation.
+    Columns are found by their header names, in any order.  ``record_id`` and
+    ``loaded_at`` are cast; every feature stays text for validation.  A file
+    with neither of the two holds no repeated deliveries: each line is a record
+    of its own.  Other columns than the features may be missing and are null then.
+    ``multi_line`` is needed for values with line breaks, and keeps Spark from
+    splitting files.
     """
-    raw = read_csv_strings(spark, path, FLIGHT_CSV_SCHEMA.fieldNames())
-    return raw.select(
-        F.col("record_id").cast("long").alias("record_id"),
-        F.to_timestamp_ntz(F.col("loaded_at")).alias("loaded_at"),
-        *[F.col(c) for c in FLIGHT_COLUMNS[2:]],
-    )
+    raw = read_csv_strings(spark, path, multi_line=multi_line)
+    missing = [c for c in FEATURES if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: no column {', '.join(missing)}")
+    if ("record_id" in raw.columns) != ("loaded_at" in raw.columns):
+        raise ValueError(f"{path}: record_id and loaded_at need each other to tell versions apart")
+    if "record_id" in raw.columns:
+        identity = [F.col("record_id").cast("long"), F.to_timestamp_ntz(F.col("loaded_at"))]
+    else:
+        identity = [F.monotonically_increasing_id(), F.lit(None).cast("timestamp_ntz")]
+    text = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in FLIGHT_COLUMNS[2:]]
+    return raw.select(identity[0].alias("record_id"), identity[1].alias("loaded_at"), *text)
+
+
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """A table of points: its ``features`` array, or the ``<feature>_Scaled`` columns that the scaling job writes."""
+    table = spark.read.parquet(path)
+    if "features" in table.columns:
+        return table
+    scaled = [c for c in table.columns if c.endswith("_Scaled")]
+    if not scaled:
+        raise ValueError(f"{path}: neither a features column nor scaled ones")
+    return assemble(table, scaled, keep=[c for c in table.columns if c == "record_id"])
 
 
 def typed_flights(current: DataFrame) -> DataFrame:
@@ -82,13 +107,13 @@ def flight_features_load(spark: SparkSession, deliveries: DataFrame, output: str
     current = current_versions(deliveries.select(*FLIGHT_COLUMNS))
     checked = feature_errors(current).persist()
     try:
-        version = (latest_version(spark, f"{output}/features") or 0) + 1
+        version = max(next_version(spark, f"{output}/{table}") for table in ("features", "quarantine"))
         features_path = f"{output}/features/version={version}"
         quarantine_path = f"{output}/quarantine/version={version}"
-        typed_flights(checked.where("n_bad = 0")).write.mode("errorifexists").parquet(features_path)
         (checked.where("n_bad > 0")
          .select("record_id", "loaded_at", "source_file", "bad_column", "bad_value", "n_bad")
          .write.mode("errorifexists").parquet(quarantine_path))
+        typed_flights(checked.where("n_bad = 0")).write.mode("errorifexists").parquet(features_path)
     finally:
         checked.unpersist()
     return LoadResult(features_path, quarantine_path)
@@ -108,18 +133,30 @@ def merge_current_versions(spark: SparkSession, deliveries: DataFrame, table: st
     if latest is not None:
         incoming = incoming.unionByName(spark.read.parquet(f"{table}/version={latest}").select(*FLIGHT_COLUMNS))
     merged = current_versions(incoming).select(*FLIGHT_COLUMNS)
-    target = f"{table}/version={(latest or 0) + 1}"
+    target = f"{table}/version={next_version(spark, table)}"
     merged.write.mode("errorifexists").parquet(target)
     return target
 
 
+def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """The version numbers of a table's folders ``version=N``, and whether each write finished."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(table)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    found = [status.getPath() for status in fs.listStatus(folder)]
+    return {int(p.getName()[8:]): fs.exists(path(p, "_SUCCESS")) for p in found if p.getName().startswith("version=")}
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Highest committed version number of a versioned table (folders ``version=N``), or None."""
-    from centrum.session import read_if_exists
+    """Highest version of a versioned table whose write finished, or None."""
+    return max((v for v, finished in _versions(spark, table).items() if finished), default=None)
+
 
-    found = read_if_exists(spark, table)
-    versions = [] if found is None else found.select("version").distinct().collect()
-    return max((int(r["version"]) for r in versions), default=None)
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number after all versions, unfinished ones included."""
+    return max(_versions(spark, table), default=0) + 1
 
 
 def read_current_versions(spark: SparkSession, table: str) -> DataFrame:
@@ -220,7 +257,7 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
 
 def multi_run_kmeans_job(spark: SparkSession, seed_file: str, points_path: str, output: str, tol: float = 1e-3,
                          max_iter: int = 100, overwrite: bool = False, width: int | None = None) -> km.FitResult:
-    """Fit every run of one or more seed files on a table of points (``features`` array) and
+    """Fit every run of one or more seed files on a table of points (see ``read_points``) and
     write each run's centres as one ``(k,List(List(...), ...))`` line.
 
     Runs are numbered over all files, in file and line order; ``output/runs``
@@ -228,7 +265,7 @@ def multi_run_kmeans_job(spark: SparkSession, seed_file: str, points_path: str,
     the fit fails when no line is well-formed or widths differ from the points.
     """
     lines = read_numbered_lines(spark, seed_file).withColumnRenamed("value", "line")
-    points = spark.read.parquet(points_path).select("features")
+    points = read_points(spark, points_path).select("features")
     d = width or len(points.first()["features"])
     runs, files = [], []
     for name in sorted(r["file_name"] for r in lines.select("file_name").distinct().collect()):
@@ -283,6 +320,41 @@ def choose_k(spark: SparkSession, points: DataFrame, runs: list[km.Run], output:
     return best_per_label(scored).select("k", "run_id", "sum_dist", "sse", "iterations", "converged")
 
 
+def compare_runs_job(spark: SparkSession, centers: str, points_path: str, output: str, overwrite: bool = False) -> DataFrame:
+    """Cost fitted runs, read from their centre lines, on a table of points, and keep the cheapest for each k.
+
+    A run costs the summed distance from every point to its nearest centre; ties
+    go to the first run.  Writes and returns one row per k and cluster: k,
+    cluster, center, n (its nearest points) and sum_dist (the run's cost).
+    """
+    runs = [km.Run(r["run_id"], r["k"], tuple(map(tuple, r["centers"]))) for r in read_run_centroids(spark, centers).collect()]
+    if not runs:
+        raise ValueError(f"{centers}: no runs")
+    d = len(runs[0].centers[0])
+    totals = cluster_partials(km.expand_points(read_points(spark, points_path), d), runs, d).collect()
+    cost = {run.run_id: math.fsum(t["sum_dist"] for t in totals if t["run_id"] == run.run_id) for run in runs}
+    sizes = {(t["run_id"], t["cluster"]): t["n"] for t in totals}
+    best = {}
+    for run in sorted(runs, key=lambda r: (cost[r.run_id], r.run_id)):
+        best.setdefault(run.k, run)
+    rows = [(k, j, list(c), sizes.get((run.run_id, j), 0), cost[run.run_id]) for k, run in best.items() for j, c in enumerate(run.centers)]
+    chosen = spark.createDataFrame(rows, "k int, cluster int, center array<double>, n long, sum_dist double")
+    chosen.coalesce(1).write.mode(_mode(overwrite)).parquet(output)
+    return spark.read.parquet(output)
+
+
+def select_model(spark: SparkSession, flights_csv: str, ks: list[int], output: str, seed: int = 42) -> DataFrame:
+    """From a flight CSV to the cheapest clustering for each k of ``ks`` (a repeated k is a restart).
+
+    Runs the scaling, seeding, fitting and comparing jobs in turn; each reads
+    what the one before wrote under ``output``.
+    """
+    _, scaled = feature_scaling_job(spark, read_flight_csv(spark, flights_csv), f"{output}/scaling")
+    seed_file_build_job(spark, read_points(spark, scaled), ks, f"{output}/seeds", seed)
+    multi_run_kmeans_job(spark, f"{output}/seeds", scaled, f"{output}/fit")
+    return compare_runs_job(spark, f"{output}/fit/centers", scaled, f"{output}/best")
+
+
 # --------------------------------------------------------------------------
 # Word count
 # --------------------------------------------------------------------------

@@ -21,4 +21,3 @@ FLIGHT_SCHEMA = StructType(
 )
 
 # The same columns as a CSV export delivers them: every column a string.
-FLIGHT_CSV_SCHEMA = StructType([StructField(c, StringType()) for c in FLIGHT_COLUMNS])

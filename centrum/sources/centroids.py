@@ -1,8 +1,8 @@
-"""Saved centres, one ``[v1,...,vd]`` line per cluster in cluster order."""
+"""Saved centres: one ``[v1,...,vd]`` line per cluster of a model, or one line per run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.functions.numbers import NUMBER_PATTERN, WHITESPACE
@@ -44,3 +44,16 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     if check["widths"] > 1:
         raise ValueError(f"{path}: centre lines differ in width")
     return parsed.select("cluster", "center")
+
+
+def read_run_centroids(spark: SparkSession, path: str) -> DataFrame:
+    """Lines ``(k,List(List(v1, ...), ...))`` as run_id (by line, from 0), k and centers; any other line fails the read."""
+    lines = read_numbered_lines(spark, path)
+    parts = F.regexp_extract_all("value", F.lit(r"List\(([^()]*)\)"), F.lit(1))
+    centers = F.transform(parts, lambda c: F.split(c, ", ").cast("array<double>"))
+    valid = F.col("value").rlike(r"^\(\d+,List\(List\([^()]+\)(, List\([^()]+\))*\)\)$")
+    wrong = F.raise_error(F.concat(F.lit("not the centres of a run: "), "value"))
+    return lines.select(
+        (F.row_number().over(Window.orderBy("file_name", "line_no")) - 1).alias("run_id"),
+        F.when(valid, F.regexp_extract("value", r"^\((\d+),", 1)).otherwise(wrong).cast("int").alias("k"),
+        centers.alias("centers"))

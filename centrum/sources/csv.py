@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, every column a string.
 
     Column names and their order come from the header; a file whose header
     differs from the first one's fails the read.  Values keep their leading and
     trailing spaces, and quoting keeps commas, quotes and padding intact.
     ``multi_line=False`` lets Spark split large files whose values have no line
-    breaks.
+    breaks.  Without ``columns`` all are returned, in the header's order.
     """
     header = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path).columns
     schema = StructType([StructField(c, StringType()) for c in header])
@@ -31,7 +31,7 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str], mul
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return found.select(*columns)
+    return found if columns is None else found.select(*columns)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

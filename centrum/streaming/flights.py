@@ -108,12 +108,13 @@ def quarantine_table(spark: SparkSession, output: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def dedupe_deliveries(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      files_per_batch: int | None = None, lateness: str = "1 day",
+                      files_per_batch: int | None = None, lateness: str | None = None,
                       trigger_once: bool = True) -> StreamingQuery:
     """Pass each delivery on once: repeated (record_id, loaded_at) rows are dropped.
 
-    The watermark on ``loaded_at`` bounds the state: a delivery's key is
-    forgotten once the stream has moved ``lateness`` past its load time.
+    The stream remembers every delivery's key, so deliveries may arrive in any
+    order.  With ``lateness`` it forgets a key once it has moved that far past
+    its load time, and drops deliveries that arrive later still.
     Appends to a parquet table at ``output`` (exactly once with the checkpoint).
     """
     deduped = _distinct_deliveries(flight_stream(spark, source, files_per_batch), lateness)
@@ -121,24 +122,26 @@ def dedupe_deliveries(spark: SparkSession, source: str, output: str, checkpoint:
     return _start(writer, checkpoint, trigger_once)
 
 
-def _distinct_deliveries(stream: DataFrame, lateness: str) -> DataFrame:
-    """Drop repeated (record_id, loaded_at) deliveries, with state bounded by a watermark.
+def _distinct_deliveries(stream: DataFrame, lateness: str | None) -> DataFrame:
+    """Drop repeated (record_id, loaded_at) deliveries, with state bounded by ``lateness`` if given.
 
     Watermarks need a zoned timestamp, so the load time is also carried as
     one (``_event``) for the watermark and the state key, then dropped.
     """
+    if lateness is None:
+        return stream.dropDuplicates(["record_id", "loaded_at"])
     with_event = stream.withColumn("_event", F.col("loaded_at").cast("timestamp"))
     deduped = with_event.withWatermark("_event", lateness).dropDuplicates(["record_id", "loaded_at", "_event"])
     return deduped.drop("_event")
 
 
 def quarantine_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      files_per_batch: int | None = None, lateness: str = "1 day",
+                      files_per_batch: int | None = None, lateness: str | None = None,
                       trigger_once: bool = True) -> StreamingQuery:
     """Divert every distinct delivery with an invalid feature to a quarantine table,
-    with the first invalid column and its raw value."""
-    deduped = _distinct_deliveries(flight_stream(spark, source, files_per_batch), lateness)
-    bad = _quarantine_rows(deduped)
+    with the first invalid column and its raw value.  Only their keys are remembered
+    (``lateness`` as in ``dedupe_deliveries``)."""
+    bad = _distinct_deliveries(_quarantine_rows(flight_stream(spark, source, files_per_batch)), lateness)
     writer = bad.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger_once)
 

@@ -1,6 +1,7 @@
 """Path-based jobs on small inputs written here: outputs, modes and round trips."""
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -41,6 +42,37 @@ def test_flight_kmeans_job(spark, tmp_path):
     assert again.iterations == report.iterations
 
 
+def test_jobs_chain_from_a_csv_of_features(spark, tmp_path):
+    src, out = str(tmp_path / "csv"), str(tmp_path / "out")
+    current = flights(spark).where("TaxiIn <> 'NA'").dropDuplicates(["record_id"])
+    write_csv(current.select(*reversed(FEATURES)), src)
+    best = jobs.select_model(spark, src, [2, 3, 2], out).orderBy("k", "cluster").collect()
+    assert [(r.k, r.cluster) for r in best] == [(2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
+    points = [r.features for r in jobs.read_points(spark, f"{out}/scaling/scaled").collect()]
+    assert len(points) == 60
+    for k in (2, 3):
+        rows = [r for r in best if r.k == k]
+        nearest = [min((math.dist(p, r.center), r.cluster) for r in rows) for p in points]
+        assert [sum(j == r.cluster for _, j in nearest) for r in rows] == [r.n for r in rows]
+        assert all(math.isclose(r.sum_dist, sum(x for x, _ in nearest)) for r in rows)
+
+
+def test_csv_without_a_feature_is_refused(spark, tmp_path):
+    write_csv(flights(spark).select(*FEATURES[1:]), str(tmp_path / "csv"))
+    with pytest.raises(ValueError, match=FEATURES[0]):
+        jobs.read_flight_csv(spark, str(tmp_path / "csv"))
+
+
+def test_unfinished_version_is_neither_read_nor_in_the_way(spark, tmp_path):
+    table = str(tmp_path / "current")
+    jobs.merge_current_versions(spark, flights(spark), table)
+    # A write that stopped half-way: data without the marker of a finished job.
+    (tmp_path / "current" / "version=2").mkdir()
+    assert jobs.latest_version(spark, table) == 1
+    assert jobs.merge_current_versions(spark, flights(spark, 5), table).endswith("version=3")
+    assert jobs.read_current_versions(spark, table).count() == 60
+
+
 def test_word_count_job(spark, tmp_path):
     src = tmp_path / "notes"
     src.mkdir()

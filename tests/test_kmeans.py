@@ -130,6 +130,14 @@ def test_restart_equals_uninterrupted_fit(spark, tmp_path):
         assert resumed.counts == full.counts
 
 
+def test_saved_state_of_another_fit_is_refused(spark, tmp_path):
+    df, state = points_df(spark, _random_data(3)), str(tmp_path / "state")
+    run = km.Run(0, 2, ((0.0,) * 5, (1.0,) * 5))
+    km.fit(df, [run], max_iter=2, state_path=state)
+    with pytest.raises(ValueError, match="other initial centres"):
+        km.fit(df, [km.Run(0, 3, (*run.centers, (2.0,) * 5))], max_iter=2, state_path=state)
+
+
 def test_sse_never_rises(spark):
     pts = _random_data(9)
     seeds = pts[[0, 1, 2, 3]]

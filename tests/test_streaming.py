@@ -80,6 +80,16 @@ def test_dedupe_equals_distinct_rows(spark, tmp_path):
     assert got == want
 
 
+def test_deliveries_loaded_days_earlier_are_kept(spark, tmp_path):
+    days = 24 * 60
+    rows = [flight_row(1, 20 * days), flight_row(2, 21 * days, bad="TaxiIn"), flight_row(3, 0), flight_row(4, 1, bad="TaxiIn"), flight_row(3, 0)]
+    source = land(spark, str(tmp_path / "in"), rows, FLIGHT_SCHEMA, 5)
+    sf.dedupe_deliveries(spark, source, str(tmp_path / "once"), str(tmp_path / "cp1"), files_per_batch=1)
+    assert sorted(r.record_id for r in spark.read.parquet(str(tmp_path / "once")).collect()) == [1, 2, 3, 4]
+    sf.quarantine_stream(spark, source, str(tmp_path / "bad"), str(tmp_path / "cp2"), files_per_batch=1)
+    assert sorted(r.record_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == [2, 4]
+
+
 def test_running_word_count(spark, tmp_path):
     t0 = dt.datetime(2026, 1, 1)
     # Made-up note lines, a repeated line and a line of spaces among them.
