@@ -18,6 +18,7 @@ from centrum.operators.kmeans import Run, expand_points
 from centrum.operators.scaling import ScalerStats, scale_minmax
 from centrum.operators.validation import feature_errors
 from centrum.schema import FEATURES, FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from centrum.session import read_if_exists
 from centrum.streaming.changes import latest_per_key, read_changes, write_changes
 
 TYPED_COLUMNS = ["record_id", "loaded_at", "UniqueCarrier", "Origin", "Dest", *FEATURES]
@@ -182,30 +183,48 @@ def assignments_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Windowed delay averages
+# Daily delay averages
 # --------------------------------------------------------------------------
 
 def daily_delay_by_origin(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          allowance: str = "7 days", files_per_batch: int | None = None, year: int = 2026,
+                          allowance_days: int = 7, files_per_batch: int | None = None, year: int = 2026,
                           trigger_once: bool = True) -> StreamingQuery:
-    """Per origin and flight day: deliveries and average arrival delay.
+    """Keep arrival delays by origin and flight day up to date as deliveries arrive.
 
-    Event time is the flight day (from DayofYear); the watermark closes a day
-    ``allowance`` after the latest flight day seen, emits its row once
-    (append mode) and drops deliveries for closed days.  Repeated deliveries
-    are dropped within the allowance.
+    A day closes once a flight more than ``allowance_days`` younger has been
+    seen in an earlier micro-batch.  Deliveries for closed days are kept apart
+    as late, corrections included.  ``daily_delays_table`` gives the averages.
     """
     stream = flight_stream(spark, source, files_per_batch)
     day = parse_finite("DayofYear")
-    delay = parse_finite("ArrDelay")
-    ok = day.isNotNull() & (day == F.floor(day)) & (day >= 1) & (day <= 366) & delay.isNotNull()
-    flight_day = F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), day.cast("int") - 1).cast("timestamp")
-    events = stream.where(ok).select("record_id", "loaded_at", "Origin", flight_day.alias("flight_day"),
-                                     delay.alias("arr_delay"))
-    agg = (events.withWatermark("flight_day", allowance)
-           .dropDuplicates(["record_id", "loaded_at", "flight_day"])
-           .groupBy("Origin", "flight_day")
-           .agg(F.count(F.lit(1)).alias("n"), F.avg("arr_delay").alias("avg_arr_delay")))
-    out = agg.select("Origin", F.date_format("flight_day", "yyyy-MM-dd").alias("flight_day"), "n", "avg_arr_delay")
-    writer = out.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, trigger_once)
+    day = F.when((day == F.floor(day)) & (day >= 1) & (day <= 366), day.cast("int"))
+    flight_day = F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), day - 1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = batch.select("record_id", "loaded_at", "Origin", flight_day.alias("flight_day"),
+                              parse_finite("ArrDelay").alias("arr_delay")).persist()
+        try:
+            seen = read_if_exists(spark, f"{output}/newest/changes")
+            newest = None if seen is None else seen.where(F.col("batch_id") < batch_id).agg(F.max("flight_day")).first()[0]
+            late = F.coalesce(F.date_add("flight_day", allowance_days) < F.lit(newest).cast("date"), F.lit(False))
+            write_changes(events.withColumn("late", late).dropDuplicates(["record_id", "loaded_at"]), f"{output}/delays", batch_id)
+            write_changes(events.agg(F.max("flight_day").alias("flight_day")), f"{output}/newest", batch_id)
+        finally:
+            events.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger_once)
+
+
+def daily_delays_table(spark: SparkSession, output: str) -> DataFrame:
+    """Per origin and flight day, open days included: n flights with a known delay, their
+    average delay, and n_late, the deliveries that came after the day had closed.
+
+    The latest delivery of a record that came in time counts.
+    """
+    changes = read_changes(spark, f"{output}/delays")
+    current = latest_per_key(changes.where("not late"), ["record_id"], ["loaded_at"], ["Origin", "flight_day", "arr_delay"])
+    late = changes.where("late").select("record_id", "loaded_at", "Origin", "flight_day").distinct()
+    rows = current.where("flight_day is not null and arr_delay is not null").select("Origin", "flight_day", "arr_delay", F.lit(0).alias("late"))
+    rows = rows.union(late.select("Origin", "flight_day", F.lit(None).cast("double"), F.lit(1)))
+    return rows.groupBy("Origin", F.date_format("flight_day", "yyyy-MM-dd").alias("flight_day")).agg(
+        F.count("arr_delay").alias("n"), F.avg("arr_delay").alias("avg_arr_delay"), F.sum("late").alias("n_late"))

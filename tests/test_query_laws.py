@@ -1,6 +1,7 @@
 """Queries without a fixed answer, checked by the laws their results must obey."""
 
 import math
+import os
 
 import numpy as np
 
@@ -98,3 +99,11 @@ def test_model_reports(spark, sf001):
     assert all(a.distance >= b.distance for a, b in zip(outliers, outliers[1:]))
     summary = clustering.kmeans_summary(spark, sf001).first()
     assert summary.k == 25 and summary.iterations <= 200 and (summary.converged or summary.iterations == 200)
+
+
+def test_cluster_drift_covers_all_points_and_follows_from_the_centres(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = clustering.cluster_drift(spark, data).collect()
+    assert [r.cluster for r in rows] == list(range(25))
+    assert sum(r.n_old + r.n_new for r in rows) == flights.flight_points(spark, data).count()
+    assert all(math.isclose(r.drift, math.dist(r.old_center, r.new_center)) for r in rows)

@@ -90,6 +90,23 @@ def test_deliveries_loaded_days_earlier_are_kept(spark, tmp_path):
     assert sorted(r.record_id for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == [2, 4]
 
 
+def test_daily_delays_with_correction_late_delivery_and_open_day(spark, tmp_path):
+    def delivery(rid, minute, day, delay):
+        row = list(flight_row(rid, minute, arr_delay=delay))
+        row[FLIGHT_COLUMNS.index("DayofYear")] = day
+        return tuple(row)
+
+    # Made-up deliveries, one file each: 1 is corrected in time, 2 is delivered
+    # twice, 4 opens a day far ahead, 5 and a correction of 1 come after day 60 closed.
+    rows = [delivery(1, 0, "60", "10"), delivery(1, 5, "60", "20"), delivery(2, 6, "60", "40"), delivery(2, 6, "60", "40"),
+            delivery(3, 7, "60", "NA"), delivery(4, 8, "80", "7"), delivery(5, 9, "60", "99"), delivery(1, 10, "60", "99")]
+    source = land(spark, str(tmp_path / "in"), rows, FLIGHT_SCHEMA, len(rows))
+    out = str(tmp_path / "out")
+    sf.daily_delay_by_origin(spark, source, out, str(tmp_path / "cp"), files_per_batch=1)
+    got = sorted(tuple(r) for r in sf.daily_delays_table(spark, out).collect())
+    assert got == [("AAA", "2026-03-01", 2, 30.0, 2), ("AAA", "2026-03-21", 1, 7.0, 0)]
+
+
 def test_running_word_count(spark, tmp_path):
     t0 = dt.datetime(2026, 1, 1)
     # Made-up note lines, a repeated line and a line of spaces among them.
