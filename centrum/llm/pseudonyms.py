@@ -20,6 +20,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # up to the end of 2099
+#: First digits and lengths of card numbers.
+_ISSUED = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5\d|2[2-7])\d{14}|3[47]\d{13}|3[0689]\d{12}|(?:35|6\d)\d{14,17}")
+#: Month names, full and short English ones first, then French, German and Spanish.
+_MONTHS = [names.split() for names in (
+    "january february march april may june july august september october november december",
+    "jan feb mar apr may jun jul aug sep oct nov dec",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "januar februar märz april mai juni juli august september oktober november dezember",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre")]
 _DIGITS, _LOWER, _UPPER, _HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 
 
@@ -76,6 +85,23 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _card_end(text: str, any_number: bool) -> int | None:
+    """Where the card number at the start of ``text`` ends; groups of other digits may follow it.
+
+    Lengths that card issuers use come first.  With ``any_number``, the whole text
+    may be a valid number of another length, unless an issuer's number begins later in it.
+    """
+    valid = {}
+    for m in re.finditer(r"\d(?!\d)", text):
+        digits = re.sub(r"\D", "", text[: m.end()])
+        if _ISSUED.fullmatch(digits) and luhn_digit(digits[:-1]) == digits[-1]:
+            valid[len(digits)] = m.end()
+    if valid:  # three more digits are rather a security code, except where 19 digits are usual
+        return valid[16 if 16 in valid and text[0] != "6" else max(valid)]
+    later = (_card_end(text[m.end():], False) for m in re.finditer(r"\d[ -]", text))
+    return len(text) if any_number and not any(later) else None
+
+
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
     if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
@@ -118,21 +144,49 @@ def _ssn(text: str, key: bytes) -> str | None:
     return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
+def _new_day(day: date, key: bytes) -> date | None:
+    n = (day - _FIRST_DAY).days
+    return _FIRST_DAY + timedelta(permute([n], [_DAYS], key + b"date")[0]) if 0 <= n < _DAYS else None
+
+
 def _date(text: str, key: bytes) -> str | None:
     parts = re.split(r"\D", text)
     order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0) if int(parts[1]) <= 12 else (2, 0, 1)
     try:
-        day = (date(*(int(parts[i]) for i in order)) - _FIRST_DAY).days
+        new = _new_day(date(*(int(parts[i]) for i in order)), key)
     except ValueError:
         return None
-    if not 0 <= day < _DAYS:
+    if new is None:
         return None
-    new = _FIRST_DAY + timedelta(permute([day], [_DAYS], key + b"date")[0])
+    width = min(map(len, parts))
     # Day first and month first stay apart: the new date is written in the order that was read.
-    out = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")))
+    out = dict(zip(order, (f"{new.year:04}", f"{new.month:0{width}}", f"{new.day:0{width}}")))
     return out[0] + text[len(parts[0])] + out[1] + text[len(parts[0]) + 1 + len(parts[1])] + out[2]
 
 
+def _written_date(text: str, key: bytes) -> str | None:
+    """A date with the name of its month; the new name has the same language and case."""
+    name = re.search(r"[^\W\d_]{3,}", text)[0]
+    month = "sep" if name.lower() == "sept" else name.lower()
+    german = re.match(r"\d+\.", text) and month in _MONTHS[3]
+    names = _MONTHS[3] if german else next(names for names in _MONTHS if month in names)
+    try:
+        new = _new_day(date(int(text[-4:]), names.index(month) + 1, int(re.search(r"\d+", text)[0])), key)
+    except ValueError:
+        return None
+    if new is None:
+        return None
+    written = names[new.month - 1]
+    written = written.upper() if name.isupper() else written if name.islower() else written.capitalize()
+
+    def day(m: re.Match) -> str:
+        ending = "th" if new.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+        ending = "" if not m[2] else ending if m[2].lower() != "er" else "er" if new.day == 1 else ""
+        return f"{new.day:0{2 if m[1][0] == '0' else 1}}{ending}"
+
+    return re.sub(r"(?i)(?<!\d)(\d{1,2})(st|nd|rd|th|er)?(?!\d)", day, text[:-4].replace(name, written)) + f"{new.year:04}"
+
+
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.lower().rpartition("@")
     first, dot, rest = host.partition(".")
@@ -146,35 +200,59 @@ def _secret(text: str, key: bytes) -> str:
     return text[: -len(value)] + permute_text(value, key + b"secret", _HEX if set(value) <= set(_HEX) else None)
 
 
+_MONTH = "(?:" + "|".join(sorted({"sept", *sum(_MONTHS, [])}, key=len, reverse=True)) + ")"
 _KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("secret", r"\b(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)[A-Z0-9]{16}|(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?)[A-Za-z0-9+/_\-]{8,}", _secret),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
-    ("date", r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d([./-])\d\d\1\d{4})(?![\d-])", _date),
+    ("date", r"(?<![\d.-])(?:\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?|\d\d?([./-])\d\d?\1\d{4})(?![\d-])", _date),
+    ("written", rf"(?i:(?<!\w)(?:\d\d?(?:st|nd|rd|th|er|\.)?[ /-]?(?:of |de )?{_MONTH}\.?,?[ /-]?(?:del? )?|{_MONTH}\.? ?\d\d?(?:st|nd|rd|th)?,? )\d{{4}}(?!\d))", _written_date),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _ip),
     ("ssn", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _ssn),
     ("card", r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)", _card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])", _phone),
 ]
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern.replace(chr(92) + '1', '(?P=mark)').replace('([./-])', '(?P<mark>[./-])')})" for name, pattern, _ in _KINDS))
-_MAKERS = {name: make for name, _, make in _KINDS}
+_READERS = [(name, re.compile(pattern), make) for name, pattern, make in _KINDS]
 _HINT = re.compile(r"[0-9@]|(?i:password|passwd|pwd|token|secret|api_?key)")
 
 
+def _pseudonym_at(line: str, at: int, key: bytes, any_number: bool) -> tuple[str, int] | None:
+    """Pseudonym of the first kind of value that is valid at a place, and where the value ends."""
+    for name, pattern, make in _READERS:
+        if not (m := pattern.match(line, at)):
+            continue
+        ends = [len(m[0])]
+        if name == "card":
+            ends = [_card_end(m[0], any_number)]
+        elif name in ("iban", "phone"):  # the last groups may belong to what follows
+            ends += [c.start() for c in re.finditer(r"[ .-]", m[0])][::-1]
+        for end in ends:
+            if end and (new := make(m[0][:end], key)) is not None:
+                return new, at + end
+    return None
+
+
+def _pseudonymise_line(line: str, key: bytes) -> tuple[str, int]:
+    out, done, at, tried = [], 0, 0, 0
+    while m := _ANY.search(line, at):
+        # Within digits that were no valid value, only numbers of an issuer's form count as cards.
+        if found := _pseudonym_at(line, m.start(), key, m.start() >= tried):
+            out += [line[done: m.start()], found[0]]
+            done = at = found[1]
+        else:
+            at, tried = m.start() + 1, max(tried, m.end())
+    return "".join(out) + line[done:], len(out) // 2
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms for all valid values, and their number."""
     count = 0
-
-    def new(m: re.Match) -> str:
-        nonlocal count
-        made = _MAKERS[next(k for k in _MAKERS if m[k] is not None)](m[0], key)
-        count += made is not None
-        return m[0] if made is None else made
-
     lines = text.split("\n")
     for i, line in enumerate(lines):
         if _HINT.search(line):
-            lines[i] = _ANY.sub(new, line)
+            lines[i], n = _pseudonymise_line(line, key)
+            count += n
     return "\n".join(lines), count
 
 
