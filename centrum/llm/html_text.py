@@ -19,11 +19,12 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _HIDDEN_MARK = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text that isn't displayed.
-_RAW = frozenset("script style template noscript iframe textarea svg math object audio video canvas".split())
+_RAW = frozenset("script style template noscript iframe svg object audio video canvas".split())
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(" + "|".join(sorted(_RAW)) + r")\b(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(" + "|".join(sorted(_RAW)) + r")(?=[\s/>])(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
-_HIDDEN = {"head", "title", "datalist"}
+_TEXTAREA_END = re.compile(r"</textarea\s*>|\Z", re.I)
+_HIDDEN = {"head", "title", "datalist", "annotation", "annotation-xml"}
 _BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split())
 _SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: An opening tag closes these open elements, up to the nearest element of the second set.
@@ -47,7 +48,9 @@ def build_tree(page: str) -> Node:
     """The page's elements and texts; an end tag without an open element is ignored."""
     root = Node("html", False)
     open_ = [root]
-    for m in _TOKEN.finditer(page):
+    at = 0
+    while m := _TOKEN.match(page, at):
+        at = m.end()
         _, ends, tag, attributes = m.groups()
         if tag is None:
             if m[0][0] != "<" or m[0] == "<":
@@ -75,7 +78,11 @@ def build_tree(page: str) -> Node:
         hidden = tag in _HIDDEN or bool(attributes) and bool(_HIDDEN_MARK.search(re.sub(r"\"[^\"]*\"|'[^']*'", '""', attributes)) or _HIDDEN_STYLE.search(attributes))
         node = Node(tag, hidden)
         open_[-1].children.append(node)
-        if tag not in _VOID and not attributes.endswith("/"):
+        if tag == "textarea":  # tags in it are shown as they are written
+            end = _TEXTAREA_END.search(page, at)
+            node.children.append(page[at: end.start()])
+            at = end.end()
+        elif tag not in _VOID and not attributes.endswith("/"):
             open_.append(node)
     return root
 
@@ -151,12 +158,13 @@ def render(root: Node) -> str:
                 page.end_line()
             page.end_line(True)
             continue
-        if node.tag == "pre":
+        if node.tag in ("pre", "textarea"):
+            page.end_line()
             text = html.unescape("".join(_texts(node))).strip("\n")
             for line in text.split("\n"):
                 page.line = line
                 page.end_line()
-            page.end_line(True)
+            page.end_line(node.tag == "pre")
             continue
         if node.tag in ("ul", "ol", "menu"):
             lists.append(0 if node.tag == "ol" else None)

@@ -11,6 +11,9 @@ from centrum.llm.html_text import build_tree, extract_text, render
     ("<table><tr><th>name<th>n<tr><td>long name<td>1</table>", "name       n\nlong name  1"),
     ("a&amp;b &lt;x&gt; &nope; 1 < 2", "a&b <x> &nope; 1 < 2"),
     ("a<br>b<!-- no --><pre>x  y\n  z</pre>", "a\nb\n\nx  y\n  z"),
+    ("<p>one</p><svg-icon></svg-icon><p>two</p><video-player>three</video-player><template-x/>four<svg><text>no</text></svg>", "one\n\ntwo\n\nthreefour"),
+    ("a<textarea rows=2>x <b>y</b>\nz &amp; w</textarea>b", "a\nx <b>y</b>\nz & w\nb"), ("a<textarea>open", "a\nopen"),
+    ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding='tex'>{x}</annotation></semantics></math>.", "so x=1."),
     ("</p></div><b>unclosed", "unclosed"), ("", ""), ("<p", "<p"),
 ])
 def test_render(page, text):
