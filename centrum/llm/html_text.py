@@ -34,6 +34,13 @@ _CLOSES = {
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "body": ({"head"}, set()),
 }
 _P = ({"p"}, {"table", "td", "th", "li", "div", "button"})
+#: Elements that a head holds; anything else ends it.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta title".split())
+_SECTIONS = frozenset("thead tbody tfoot".split())
+#: Parts of a table and the elements between them and the table; other open elements are closed.
+_PARTS = dict.fromkeys(("td", "th"), _SECTIONS | {"tr"}) | {"tr": _SECTIONS} | dict.fromkeys((*_SECTIONS, "caption", "colgroup"), frozenset()) | {"col": frozenset({"colgroup"})}
+#: Elements of a table that hold only its parts; other content stands before the table.
+_FRAMES = _SECTIONS | {"table", "tr", "colgroup"}
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -48,23 +55,51 @@ def build_tree(page: str) -> Node:
     """The page's elements and texts; an end tag without an open element is ignored."""
     root = Node("html", False)
     open_ = [root]
+    tables: list[int] = []  # places of the open tables
+
+    def close(first: int) -> None:
+        del open_[first:]
+        while tables and tables[-1] >= first:
+            tables.pop()
+
+    def add(child: Node | str) -> None:
+        if tables and open_[-1].tag in _FRAMES and not (child.isspace() if isinstance(child, str) else child.tag in _PARTS):
+            open_[tables[-1] - 1].children.insert(-1, child)  # the open table is its parent's last child
+        else:
+            open_[-1].children.append(child)
+
     at = 0
     while m := _TOKEN.match(page, at):
         at = m.end()
         _, ends, tag, attributes = m.groups()
         if tag is None:
             if m[0][0] != "<" or m[0] == "<":
-                open_[-1].children.append(m[0])
+                if open_[-1].tag == "head" and not m[0].isspace():
+                    close(len(open_) - 1)
+                add(m[0])
             continue
         tag = tag.lower()
         if ends:
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i].tag == tag:
-                    del open_[i:]
+                    close(i)
                     break
                 if open_[i].tag == "table" and tag not in ("table", "body", "html"):
                     break
             continue
+        if open_[-1].tag == "head" and tag not in _IN_HEAD:
+            close(len(open_) - 1)
+        if tables and tag in _PARTS:
+            i = tables[-1] + 1
+            while i < len(open_) and open_[i].tag in _PARTS[tag]:
+                i += 1
+            close(i)
+            if tag in ("td", "th") and open_[-1].tag != "tr":
+                row = Node("tr", False)
+                add(row)
+                open_.append(row)
+        elif tables and tag == "table" and open_[-1].tag in _FRAMES:
+            close(tables[-1])
         closes, within = _CLOSES.get(tag) or (_P if tag in _BLOCKS else (None, None))
         if closes:
             last = None
@@ -74,15 +109,17 @@ def build_tree(page: str) -> Node:
                 elif open_[i].tag in within:
                     break
             if last:
-                del open_[last:]
+                close(last)
         hidden = tag in _HIDDEN or bool(attributes) and bool(_HIDDEN_MARK.search(re.sub(r"\"[^\"]*\"|'[^']*'", '""', attributes)) or _HIDDEN_STYLE.search(attributes))
         node = Node(tag, hidden)
-        open_[-1].children.append(node)
+        add(node)
         if tag == "textarea":  # tags in it are shown as they are written
             end = _TEXTAREA_END.search(page, at)
             node.children.append(page[at: end.start()])
             at = end.end()
         elif tag not in _VOID and not attributes.endswith("/"):
+            if tag == "table":
+                tables.append(len(open_))
             open_.append(node)
     return root
 

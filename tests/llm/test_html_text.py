@@ -14,6 +14,10 @@ from centrum.llm.html_text import build_tree, extract_text, render
     ("<p>one</p><svg-icon></svg-icon><p>two</p><video-player>three</video-player><template-x/>four<svg><text>no</text></svg>", "one\n\ntwo\n\nthreefour"),
     ("a<textarea rows=2>x <b>y</b>\nz &amp; w</textarea>b", "a\nx <b>y</b>\nz & w\nb"), ("a<textarea>open", "a\nopen"),
     ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding='tex'>{x}</annotation></semantics></math>.", "so x=1."),
+    ("<table><td>A<td>B</table>", "A  B"), ("<table><tr><td>A</td></tr><td>B</td><tbody><th>C</table>", "A\nB\nC"),
+    ("x<table>stray<tr>text<td>A</td><b>too</b></tr></table>y", "xstraytexttoo\n\nA\n\ny"), ("<table><form><tr><td>A<div>B<tr><td>C</form></table>", "A B\nC"),
+    ("<table><tr><td>A<table><td>B</table>C<td>D</table>E", "A  B  C  D\n\nE"), ("<table><tr><table><td>A</table>B", "A\n\nB"),
+    ("<html><head><title>t</title><meta charset=utf-8><p>one<p>two", "one\n\ntwo"), ("<head><title>t</title>\n text <b>here</b>", "text here"),
     ("</p></div><b>unclosed", "unclosed"), ("", ""), ("<p", "<p"),
 ])
 def test_render(page, text):
