@@ -3,8 +3,8 @@
 Every benchmark item is cut into phrases of consecutive words.  Spark counts
 how often the benchmark's terms occur in the training texts, stores the
 positions of each phrase's rarest terms, shifts every position by the term's
-place in the phrase, and keeps the starts on which these lists agree.  Only
-there is the text itself read, for exact phrases and for proximity matches:
+place in the phrase, and keeps the starts on which these lists agree within a few
+positions.  Only there is the text itself read, for exact phrases and for proximity matches:
 the same words within a few positions.
 
 All steps are DataFrame operations.  Positions travel as narrow rows, and terms
@@ -22,6 +22,8 @@ from centrum.llm.storage import stored
 
 #: Terms of a phrase whose positions are intersected.
 RAREST = 2
+#: Neighbouring starts that are compared together.
+SPAN = 64
 
 
 def ascii_lower(text: Column) -> Column:
@@ -46,7 +48,8 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 3) -> DataF
     """(key, phrase_id, start, length, exact) of phrases in ``docs(key, text)``; start counts words from 0.
 
     A match that isn't exact has all words of the phrase within ``slack`` words
-    of its place, the rarest ones exactly there.
+    of its place, counted from the rarest one; its start is negative if the text
+    begins within the phrase.
     """
     phrases = stored(phrases.select("phrase_id", "phrase").distinct(), "phrases")
     places = phrases.select("phrase_id", "phrase", F.posexplode("phrase").alias("place", "term"))
@@ -56,11 +59,18 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 3) -> DataF
     # A phrase with a term that no text has can't occur.
     ranked = places.join(counts, "term").groupBy("phrase_id").agg(F.first("phrase").alias("phrase"), F.array_sort(F.collect_list(F.struct("count", "place", "term"))).alias("found"))
     ranked = ranked.where(F.size("found") == F.size("phrase"))
-    anchors = stored(ranked.select("phrase_id", F.least(F.size("phrase"), F.lit(RAREST)).alias("lists"), F.explode(F.slice("found", 1, RAREST)).alias("t")).select("phrase_id", "lists", "t.term", "t.place"), "rarest-terms")
+    anchors = stored(ranked.select("phrase_id", F.least(F.size("phrase"), F.lit(RAREST)).alias("lists"), F.posexplode(F.slice("found", 1, RAREST)).alias("list", "t")).select("phrase_id", "lists", "list", "t.term", "t.place"), "rarest-terms")
 
     postings = stored(positions.join(anchors.select("term").distinct(), "term", "left_semi").select("term", "key", "position"), "postings")
-    starts = postings.join(anchors, "term").select("key", "phrase_id", "lists", (F.col("position") - F.col("place")).alias("start"))
-    agreed = starts.where("start >= 0").groupBy("key", "phrase_id", "start").agg(F.count("*").alias("n"), F.first("lists").alias("lists")).where("n >= lists")
+    starts = postings.join(anchors, "term").select("key", "phrase_id", "lists", "list", (F.col("position") - F.col("place")).alias("start")).where(F.col("start") >= -slack)
+    # The rarest term's starts lie in one span each; the other term's also reach into the spans within the slack.
+    reach = F.when(F.col("list") == 0, 0).otherwise(slack)
+    span = lambda start: F.floor(start / SPAN)
+    spans = starts.withColumn("span", F.explode(F.sequence(span(F.col("start") - reach), span(F.col("start") + reach))))
+    of_list = lambda i: F.collect_set(F.when(F.col("list") == i, F.col("start")))
+    both = spans.groupBy("key", "phrase_id", "span").agg(of_list(0).alias("rarest"), of_list(1).alias("other"), F.first("lists").alias("lists"))
+    agree = F.filter("rarest", lambda s: (F.col("lists") == 1) | F.exists("other", lambda o: F.abs(s - o) <= slack))
+    agreed = both.where("size(rarest) > 0 AND (lists = 1 OR size(other) > 0)").select("key", "phrase_id", F.explode(agree).alias("start"))
     places_of = agreed.join(phrases, "phrase_id").groupBy("key").agg(F.collect_list(F.struct("phrase_id", "start", "phrase")).alias("found"))
 
     texts = docs.join(places_of, "key").select("key", terms(F.col("text")).alias("terms"), "found")
@@ -68,7 +78,7 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 3) -> DataF
     length = F.size("phrase")
     around = F.slice("terms", F.greatest(F.col("start") + 1 - slack, F.lit(1)), length + 2 * slack)
     return near.select(
-        "key", "phrase_id", "start", length.alias("length"), (F.slice("terms", F.col("start") + 1, length) == F.col("phrase")).alias("exact"),
+        "key", "phrase_id", "start", length.alias("length"), ((F.col("start") >= 0) & (F.slice("terms", F.greatest(F.col("start") + 1, F.lit(1)), length) == F.col("phrase"))).alias("exact"),
         (F.size(F.array_except("phrase", around)) == 0).alias("near")).where("exact OR near").drop("near").distinct()
 
 

@@ -72,11 +72,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of each document that lie in 10-word phrases of benchmark items, and a digest of the items."""
+    """Words of each document that lie in 10-word phrases of benchmark items, a digest of the items, and those that it nearly holds."""
     found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"))
+        (F.col("n_hit") > 0).alias("contaminated"), "near_items")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,17 @@ def test_proximity_match(spark):
     assert got == {1: (0, ["5"]), 2: (0, [])}
 
 
+@pytest.mark.parametrize("text,near", [
+    ("so aa new bb cc dd", True), ("aa bb cc one two three dd", True), ("x " * 62 + "aa one bb two cc three dd", True), ("bb aa dd cc", True), ("dd cc bb aa", False),
+    ("aa one two three four five six seven bb cc dd", False), ("aa bb cc", False),
+])
+def test_words_between_rare_terms(spark, text, near):
+    docs = spark.createDataFrame([(1, text), (2, "bb cc bb cc bb cc")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "aa bb cc dd")], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.near_items) for r in find_contamination(docs, items, 4).collect()}
+    assert got == {1: (0, ["5"] if near else []), 2: (0, [])}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
