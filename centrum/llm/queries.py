@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import decontamination, html_text, line_frequency, ngram_join, packing, pseudonyms, quality_mil, substring_dedup, toxicity
+from centrum.llm import collocations, decontamination, html_text, line_frequency, ngram_join, packing, pseudonyms, quality_mil, substring_dedup, toxicity
 from centrum.llm.examples import labelled_texts
 
 #: Labelled documents that a classifier is fitted on at most.
@@ -94,3 +94,8 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every web page."""
     return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language, with the counts behind their scores."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))
