@@ -28,7 +28,7 @@ COMBINED_TOGETHER = 4_000_000
 CHUNK_BYTES = 1 << 22
 #: Phrases sent at a time.
 SENT_TOGETHER = 20_000
-#: Bits of the bitmap of frequent word pairs: 16 MB, whatever the input.
+#: Bits of the bitmap of frequent words and pairs: 16 MB, whatever the input.
 FILTER_BITS = 1 << 27
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z and turns the characters between pieces into line breaks.
@@ -52,13 +52,12 @@ class _Chunk:
             at += len(part.data)
         self.hashes, self.starts = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (hashes, starts))
         # Words of one piece have the same number.
-        border = np.zeros(len(data) + 1, np.int64)
-        border[:-1] = data == ord("\n")
-        border[(offsets - offsets[0])] += 1
-        self.piece = np.cumsum(border)[self.starts] if len(self.starts) else self.starts
-        salt = np.uint64(int.from_bytes(lang.encode()[:8].ljust(8, b"\0"), "little"))
-        self.pairs = mix(ngrams(self.hashes, 2) ^ salt) if len(self.hashes) > 1 else np.zeros(0, np.uint64)
+        breaks = np.flatnonzero(data == ord("\n"))
+        self.piece = np.searchsorted(breaks, self.starts) + np.searchsorted(offsets - offsets[0], self.starts, "right")
         self.joined = self.piece[1:] == self.piece[:-1]
+        salt = np.uint64(int.from_bytes(lang.encode()[:8].ljust(8, b"\0"), "little"))
+        self.words = mix(self.hashes.astype(np.uint64) ^ salt)
+        self.pairs = mix(ngrams(self.words, 2))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Chunk]]:
@@ -73,17 +72,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Chunk]]:
                     yield name, _Chunk(own.slice(start, end - start), name)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(pair, n) of hashed neighbouring words."""
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(phrase, n) of hashed words and pairs of neighbouring words."""
     held, size = [], 0
 
     def combined() -> pa.RecordBatch:
-        pair, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
+        phrase, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n.astype(np.int64))], ["phrase", "n"])
 
     for _, chunk in _chunks(batches):
-        held.append(chunk.pairs[chunk.joined])
-        size += len(held[-1])
+        held += [chunk.words, chunk.pairs[chunk.joined]]
+        size += len(chunk.words) + len(held[-1])
         if size > COMBINED_TOGETHER:
             yield combined()
             held, size = [], 0
@@ -92,18 +91,27 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(lang, words, n) of the phrase from each word on, which ends with its piece or before a rare pair."""
+    """(lang, words, n) of the phrase from each frequent word on, which ends with its piece or before a rare pair.
+
+    The phrase without words stands for all words of the language.
+    """
+
+    def is_frequent(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes % np.uint64(FILTER_BITS)
+        return (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
     for lang, chunk in _chunks(batches):
         count = len(chunk.starts)
         if not count:
             continue
-        bit = chunk.pairs % np.uint64(FILTER_BITS)
-        goes_on = chunk.joined & ((frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([[]], pa.list_(pa.string())), pa.array([count])], ["lang", "words", "n"])
+        goes_on = chunk.joined & is_frequent(chunk.pairs)
         size, on = np.ones(count, np.int64), np.ones(count, bool)
         for k in range(longest - 1):
             on[: count - k - 1] &= goes_on[k:]
             on[max(0, count - k - 1):] = False
             size += on
+        size[~is_frequent(chunk.words)] = 0
         # Equal phrases are found by two independent hashes.
         key, proof = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
         for m in range(1, longest + 1):
@@ -111,8 +119,10 @@ def _windows(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarr
             if len(at):
                 key[at], proof[at] = (ngrams(h, m)[at] + np.uint64(m) for h in (chunk.hashes, mix(chunk.hashes + np.uint64(1))))
         order = np.lexsort((proof, key))
-        first = np.flatnonzero(np.r_[True, (key[order][1:] != key[order][:-1]) | (proof[order][1:] != proof[order][:-1])])
-        times, borders = np.diff(np.r_[first, count]), np.r_[chunk.starts, len(chunk.data)]
+        order = order[size[order] > 0]
+        key, proof = key[order], proof[order]
+        first = np.flatnonzero(np.r_[len(order) > 0, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])])
+        times, borders = np.diff(np.r_[first, len(order)]), np.r_[chunk.starts, len(chunk.data)]
         for at in range(0, len(first), SENT_TOGETHER):
             one, n = order[first[at: at + SENT_TOGETHER]], times[at: at + SENT_TOGETHER]
             words = [chunk.data[a:b].split() for a, b in zip(borders[one].tolist(), borders[one + size[one]].tolist())]
@@ -205,19 +215,19 @@ def part_counts(phrases: DataFrame) -> DataFrame:
 
 def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """((lang, words, f) of phrases found ``least`` times or more, (lang, n) with the number of all words)."""
-    # A phrase can't be more frequent than its pairs of neighbouring words, so windows end before rare pairs.
-    pairs = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.pmod("pair", F.lit(FILTER_BITS)) + 1
-    bitmap = pairs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    # A phrase can't be more frequent than its words and pairs, so windows skip rare words and end before rare pairs.
+    short = texts.mapInArrow(_short_counts, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.pmod("phrase", F.lit(FILTER_BITS)) + 1
+    bitmap = short.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     frequent = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in bitmap.toLocalIterator():
         start = (row["bucket"] - 1) * 4096
         frequent[start: start + 4096] = np.frombuffer(row["bits"], np.uint8)
     windows = stored(texts.mapInArrow(lambda b: _windows(b, longest, frequent), "lang string, words array<string>, n long"), "windows")
-    ordered = windows.repartitionByRange("lang", "words").sortWithinPartitions("lang", "words")
+    ordered = windows.where(F.size("words") > 0).repartitionByRange("lang", "words").sortWithinPartitions("lang", "words")
     counted = ordered.mapInArrow(lambda b: _batched(_added_up(b, least), _COUNTED), "lang string, words array<string>, f long")
     phrases = counted.groupBy("lang", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    return stored(phrases, "phrases"), windows.groupBy("lang").agg(F.sum("n").alias("n"))
+    return stored(phrases, "phrases"), windows.where(F.size("words") == 0).groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(
