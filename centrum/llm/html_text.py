@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,11 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _RAW = frozenset("script style template noscript iframe svg object audio video canvas".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(" + "|".join(sorted(_RAW)) + r")(?=[\s/>])(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+(?=>)|[^>]*)>|[^<]+|<", re.S | re.I)
+#: Attribute values in quotation marks; anywhere else in a tag these are ordinary characters.
+_QUOTED = re.compile(r"=\s*+(?:\"[^\"]*\"|'[^']*')")
+#: Tables inside so many others are laid out like other blocks.
+DEEPEST_TABLE = 12
 _TEXTAREA_END = re.compile(r"</textarea\s*>|\Z", re.I)
 _HIDDEN = {"head", "title", "datalist", "annotation", "annotation-xml"}
 _BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split())
@@ -45,10 +50,10 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("tag", "hidden", "children")
+    __slots__ = ("tag", "hidden", "children", "is_grid")
 
-    def __init__(self, tag: str, hidden: bool) -> None:
-        self.tag, self.hidden, self.children = tag, hidden, []
+    def __init__(self, tag: str, hidden: bool, is_grid: bool = False) -> None:
+        self.tag, self.hidden, self.children, self.is_grid = tag, hidden, [], is_grid
 
 
 def build_tree(page: str) -> Node:
@@ -56,8 +61,10 @@ def build_tree(page: str) -> Node:
     root = Node("html", False)
     open_ = [root]
     tables: list[int] = []  # places of the open tables
+    times: Counter[str] = Counter()  # of open elements, by tag
 
     def close(first: int) -> None:
+        times.subtract(n.tag for n in open_[first:])
         del open_[first:]
         while tables and tables[-1] >= first:
             tables.pop()
@@ -68,8 +75,11 @@ def build_tree(page: str) -> Node:
         else:
             open_[-1].children.append(child)
 
-    at = 0
+    at, last_end = 0, page.rfind(">")
     while m := _TOKEN.match(page, at):
+        if m.start() > last_end:  # no tag ends any more
+            add(re.sub(r"<!--.*", "", page[at:], flags=re.S))
+            break
         at = m.end()
         _, ends, tag, attributes = m.groups()
         if tag is None:
@@ -80,6 +90,8 @@ def build_tree(page: str) -> Node:
             continue
         tag = tag.lower()
         if ends:
+            if not times[tag]:
+                continue
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i].tag == tag:
                     close(i)
@@ -98,10 +110,11 @@ def build_tree(page: str) -> Node:
                 row = Node("tr", False)
                 add(row)
                 open_.append(row)
+                times["tr"] += 1
         elif tables and tag == "table" and open_[-1].tag in _FRAMES:
             close(tables[-1])
         closes, within = _CLOSES.get(tag) or (_P if tag in _BLOCKS else (None, None))
-        if closes:
+        if closes and any(times[t] for t in closes):
             last = None
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i].tag in closes:
@@ -110,8 +123,8 @@ def build_tree(page: str) -> Node:
                     break
             if last:
                 close(last)
-        hidden = tag in _HIDDEN or bool(attributes) and bool(_HIDDEN_MARK.search(re.sub(r"\"[^\"]*\"|'[^']*'", '""', attributes)) or _HIDDEN_STYLE.search(attributes))
-        node = Node(tag, hidden)
+        hidden = tag in _HIDDEN or bool(attributes) and bool(_HIDDEN_MARK.search(_QUOTED.sub('=""', attributes)) or _HIDDEN_STYLE.search(attributes))
+        node = Node(tag, hidden, tag == "table" and len(tables) < DEEPEST_TABLE)
         add(node)
         if tag == "textarea":  # tags in it are shown as they are written
             end = _TEXTAREA_END.search(page, at)
@@ -121,6 +134,7 @@ def build_tree(page: str) -> Node:
             if tag == "table":
                 tables.append(len(open_))
             open_.append(node)
+            times[tag] += 1
     return root
 
 
@@ -178,6 +192,8 @@ def render(root: Node) -> str:
                 page.end_line(node.tag in _SPACED and not lists)
             elif node.tag in ("td", "th"):
                 page.write(" ")
+            elif node.tag == "tr":
+                page.end_line()
             continue
         if isinstance(node, str):
             page.write(html.unescape(node))
@@ -189,7 +205,7 @@ def render(root: Node) -> str:
             continue
         if node.tag in _BLOCKS:
             page.end_line(node.tag in _SPACED and not lists)
-        if node.tag == "table":
+        if node.is_grid:
             for line in _table(node):
                 page.line = line
                 page.end_line()

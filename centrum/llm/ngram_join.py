@@ -8,9 +8,11 @@ The join finds every pair above the threshold without comparing all pairs:
 3. Parity sketches: within a band of sizes, n-grams are XORed into the blocks of
    a sketch.  Each n-gram that only one of two sets has changes one block at
    most, so the number of differing blocks is a lower bound of the symmetric
-   difference.  The threshold bounds that difference by d; hence among the
-   first d + 1 filled blocks one at least is equal (pigeonhole), and sets are
-   joined on blocks.
+   difference.  The threshold bounds that difference by d; hence among any
+   d + 1 filled blocks, taken in the same order for all sets, one at least is
+   equal (pigeonhole), and sets are joined on blocks.  Blocks that many sets have
+   come last, so a passage that unrelated texts share brings them together only
+   if they have little else.
 4. Every set meets one pivot of each block.  Longer parity sketches, a sixteenth
    of a set's size, rule out most pairs that only share a passage.  The exact
    sets travel for each set's nearest pivot first, and for its other pivots only
@@ -34,14 +36,16 @@ from pyspark.sql import functions as F
 
 from centrum.llm.components import connected_components
 from centrum.llm.storage import stored
-from centrum.llm.words import hashed_words, mix, ngrams
+from centrum.llm.words import distinct, hashed_words, mix, ngrams
 
 #: N-grams counted by one task at a time.
-COUNTED_TOGETHER = 2_000_000
+COUNTED_TOGETHER = 1_000_000
 #: 64-bit words of the short sketch that narrows pairs down inside a join.
 SKETCH = 8
 #: Bits of the bitmap that keeps rows without a match out of a shuffle: 16 MB, whatever the input.
 FILTER_BITS = 1 << 27
+#: Blocks are told apart by which of these numbers of sets have them; a bitmap of fixed size (8 MB) is kept for each.
+COMMON, COMMON_BITS = (4, 32, 256), 1 << 26
 _MANY = 0
 
 
@@ -50,7 +54,7 @@ def ngram_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     for part in hashed_words(column, lower=True):
         for row in range(len(part.bounds) - 1):
             words = part.hashes[part.bounds[row]: part.bounds[row + 1]]
-            yield part.first_row + row, np.unique(ngrams(words, min(n, len(words)))) if len(words) else words
+            yield part.first_row + row, distinct(ngrams(words, min(n, len(words)))) if len(words) else words
 
 
 def _node(grams: np.ndarray) -> int:
@@ -170,10 +174,21 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if name in ("grams", "sketch") else pa.int64()) for x, name in zip(zip(*rows), names)], names)
 
 
-def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """Values of which two sets share one at least if their similarity reaches the threshold."""
+def signatures(grams: np.ndarray, threshold: float, common: np.ndarray | None = None) -> np.ndarray:
+    """Values of which two sets share one at least if their similarity reaches the threshold.
+
+    With ``common``, bitmaps of the values that many sets have, these are left for last; without it, all values are returned.
+    """
     size, grow, out = len(grams), 1 / threshold, []
     band = math.floor(math.log(size) / math.log(grow) + 1e-9)
+
+    def chosen(values: np.ndarray, differ: int) -> np.ndarray:
+        if common is None or len(values) <= differ:
+            return values
+        bit = values % np.uint64(COMMON_BITS)
+        level = (common[:, bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).sum(0)
+        return values[np.lexsort((values, level))[: differ + 1]]
+
     for scope in (band, band + 1):  # it holds the sets of its own band and of the one below
         partner = min(size / threshold, grow ** (scope + 1))
         differ = math.floor((size + partner) * (1 - threshold) / (1 + threshold) + 1e-6)
@@ -187,14 +202,37 @@ def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
         filled = parity != 0
         parity, block = parity[filled], block[heads][filled]
         if len(parity) <= differ:  # too few blocks for the pigeonhole: such sets also meet on single n-grams
-            out.append(mix(np.sort(salted)[: differ + 1] + np.uint64(scope)))
-        out.append(mix(parity[: differ + 1] + mix(block[: differ + 1] * np.uint64(1024) + np.uint64(scope))))
-    return np.unique(np.concatenate(out))
+            out.append(chosen(mix(salted + np.uint64(scope)), differ))
+        out.append(chosen(mix(parity + mix(block * np.uint64(1024) + np.uint64(scope))), differ))
+    return distinct(np.concatenate(out))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _all_signatures(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """(signature, times), added up within a batch."""
+    for batch in batches:
+        if len(batch):
+            found = np.concatenate([signatures(np.frombuffer(g.as_buffer(), np.uint64), threshold) for g in batch.column("grams")])
+            value, times = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(times)], ["signature", "times"])
+
+
+def _common_signatures(sets: DataFrame, threshold: float) -> np.ndarray:
+    """A bitmap for each number in COMMON of the signatures that so many sets have."""
+    counts = sets.select("grams").mapInArrow(lambda b: _all_signatures(b, threshold), "signature long, times long")
+    counts = counts.groupBy("signature").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON[0])
+    bit = F.pmod("signature", F.lit(COMMON_BITS)) + 1
+    level = F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(COMMON) - 1)), lambda i: F.get(F.lit(list(COMMON)), i) <= F.col("times")))
+    bits = counts.select(level.alias("level"), bit.alias("bit")).groupBy("level", F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    common = np.zeros((len(COMMON), COMMON_BITS // 8), np.uint8)
+    for row in bits.toLocalIterator():
+        start = (row["bucket"] - 1) * 4096
+        common[row["level"], start: start + 4096] = np.frombuffer(row["bits"], np.uint8)
+    return common
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], threshold: float, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [signatures(np.frombuffer(g.as_py(), np.uint64), threshold) for g in batch.column("grams")]
+        found = [signatures(np.frombuffer(g.as_buffer(), np.uint64), threshold, common) for g in batch.column("grams")]
         if found:
             times = [len(x) for x in found]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), *(pa.array(np.repeat(batch.column(c).to_numpy(), times)) for c in ("node", "n", "spare"))], ["signature", "node", "n", "spare"])
@@ -261,7 +299,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Enough verified pairs (a, b) of nodes to connect all that are linked, directly or through others."""
-    rows = stored(sets.select("node", "n", "spare", "grams").mapInArrow(lambda b: _signatures(b, threshold), "signature long, node long, n long, spare long"), "signatures")
+    common = _common_signatures(sets, threshold)
+    rows = stored(sets.select("node", "n", "spare", "grams").mapInArrow(lambda b: _signatures(b, threshold, common), "signature long, node long, n long, spare long"), "signatures")
     alike = lambda a, b: (F.col(a) >= F.col(b) * threshold) & (F.col(b) >= F.col(a) * threshold)
     pivots = rows.groupBy("signature").agg(F.count("*").alias("times"), F.min(F.struct("spare", "node", "n")).alias("p")).where("times > 1")
     pivots = stored(pivots.select("signature", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n")), "pivots")

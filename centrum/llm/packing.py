@@ -25,6 +25,8 @@ from centrum.llm.storage import stored
 
 #: Piece lengths are rounded up to a multiple of this many tokens in the patterns.
 GRAIN = 16
+#: Shorter pieces of one length are joined up to this many tokens first, so that rounding wastes little.
+JOINED = 128
 #: Patterns are sought until none is worth more than this many sequences; the number of sequences is then
 #: at most this many times the linear program's optimum.
 NEAR_OPTIMUM = 1.001
@@ -42,9 +44,20 @@ def _encoding(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(1)
+def _slower_encoding(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def token_ids(text: str | None, folder: str, end: int) -> np.ndarray:
     """Token ids of a text, closed by ``end``."""
-    return np.append(_encoding(folder).encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+    try:
+        ids = _encoding(folder).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # white space too long for its regular expressions
+        ids = _slower_encoding(folder).encode(text, add_special_tokens=False).ids
+    return np.append(ids, end).astype("<u4")
 
 
 def knapsack(prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -137,34 +150,43 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, room: int = 2048, end: i
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
     kind = texts.schema["id"].dataType.simpleString()
     pieces = texts.mapInArrow(lambda b: _pieces(b, tokenizer_dir, room, end), f"id {kind}, key long, start long, length long, ids_crc32 long, doc_tokens long")
-    pieces = stored(pieces.withColumn("size", F.ceil(F.col("length") / GRAIN).cast("int")), "pieces")
-
-    demand = np.zeros(-(-room // GRAIN), int)
-    for r in pieces.groupBy("size").count().collect():
-        demand[r["size"] - 1] = r["count"]
+    pieces = stored(pieces, "pieces")
+
+    # Pieces of one length form units: one piece, or as many short ones as JOINED tokens hold.
+    count = np.zeros(room + 1, int)
+    for r in pieces.groupBy("length").count().collect():
+        count[r["length"]] = r["count"]
+    length = np.arange(room + 1)
+    joined = np.maximum(1, min(JOINED, room) // np.maximum(length, 1))
+    units, size = -(-count // joined), -(-joined * length // GRAIN)
+    demand, first_unit = np.zeros(room // GRAIN, int), np.zeros(room + 1, int)
+    for n in np.flatnonzero(count):
+        first_unit[n] = demand[size[n] - 1]
+        demand[size[n] - 1] += units[n]
     plan = packing_patterns(demand)
     first = np.cumsum([0, *(n for n, _ in plan)])
-    # For each size, the ranks from which on pieces belong to a pattern, its first sequence and its pieces a sequence.
+    # For each size, the ranks from which on units belong to a pattern, its first sequence and its units a sequence.
     places = {}
-    for size in np.flatnonzero(demand):
-        own = [(n * int(c[size]), int(s), int(c[size])) for (n, c), s in zip(plan, first) if c[size]]
-        places[int(size) + 1] = tuple(np.array(x) for x in (np.cumsum([0, *(n for n, _, _ in own[:-1])]), [s for _, s, _ in own], [m for _, _, m in own]))
+    for s in np.flatnonzero(demand):
+        own = [(n * int(c[s]), int(at), int(c[s])) for (n, c), at in zip(plan, first) if c[s]]
+        places[int(s) + 1] = tuple(np.array(x) for x in (np.cumsum([0, *(n for n, _, _ in own[:-1])]), [at for _, at, _ in own], [m for _, _, m in own]))
 
-    groups = max(1, -(-int(demand.max()) // RANKED_TOGETHER))
+    groups = max(1, -(-int(count.max()) // RANKED_TOGETHER))
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("key", "start"), F.lit(groups)))
-    before = pieces.groupBy("size", "part").count().withColumn("before", F.sum("count").over(Window.partitionBy("size").orderBy("part")) - F.col("count"))
-    ranked = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("size", "part").orderBy("key", "start")) - 1)
-    ranked = ranked.join(before.drop("count"), ["size", "part"]).withColumn("rank", F.col("rank") + F.col("before")).drop("part", "before", "key")
+    before = pieces.groupBy("length", "part").count().withColumn("before", F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count"))
+    ranked = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("key", "start")) - 1)
+    ranked = ranked.join(before.drop("count"), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before")).drop("part", "before", "key")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, rank = (batch.column(c).to_numpy() for c in ("size", "rank"))
-            sequence = np.zeros(len(size), np.int64)
-            for s in np.unique(size):
-                at = size == s
+            own, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
+            unit = first_unit[own] + rank // joined[own]
+            sequence = np.zeros(len(own), np.int64)
+            for s in np.unique(size[own]):
+                at = size[own] == s
                 begins, sequences, each = places[int(s)]
-                i = np.searchsorted(begins, rank[at], "right") - 1
-                sequence[at] = sequences[i] + (rank[at] - begins[i]) // each[i]
+                i = np.searchsorted(begins, unit[at], "right") - 1
+                sequence[at] = sequences[i] + (unit[at] - begins[i]) // each[i]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "start", "length", "ids_crc32", "doc_tokens", "rank")), pa.array(sequence)], ["id", "start", "length", "ids_crc32", "doc_tokens", "rank", "sequence_id"])
 
     placed = ranked.mapInArrow(place, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, rank long, sequence_id long")

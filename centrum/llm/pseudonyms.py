@@ -202,7 +202,7 @@ def _secret(text: str, key: bytes) -> str:
 
 _MONTH = "(?:" + "|".join(sorted({"sept", *sum(_MONTHS, [])}, key=len, reverse=True)) + ")"
 _KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
-    ("email", r"[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
+    ("email", r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("secret", r"\b(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)[A-Z0-9]{16}|(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?)[A-Za-z0-9+/_\-]{8,}", _secret),
     ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     ("date", r"(?<![\d.-])(?:\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?|\d\d?([./-])\d\d?\1\d{4})(?![\d-])", _date),

@@ -112,6 +112,8 @@ class TermAutomaton:
             found = state[2]
         if len(self._seen) >= _KNOWN_WORDS:
             self._seen.clear()
+            self._states.clear()
+            self._start = self._state({0: 0})
         self._seen[word] = found
         return found
 

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from centrum.llm.html_text import build_tree, extract_text, render
@@ -18,6 +20,8 @@ from centrum.llm.html_text import build_tree, extract_text, render
     ("x<table>stray<tr>text<td>A</td><b>too</b></tr></table>y", "xstraytexttoo\n\nA\n\ny"), ("<table><form><tr><td>A<div>B<tr><td>C</form></table>", "A B\nC"),
     ("<table><tr><td>A<table><td>B</table>C<td>D</table>E", "A  B  C  D\n\nE"), ("<table><tr><table><td>A</table>B", "A\n\nB"),
     ("<html><head><title>t</title><meta charset=utf-8><p>one<p>two", "one\n\ntwo"), ("<head><title>t</title>\n text <b>here</b>", "text here"),
+    ("<p title=it's>one</p><p>don't stop</p>", "one\n\ndon't stop"), ("<a href=\"x\"\">one</a>", "one"), ("<a title=\"a > b\" x = 'c>d'>one</a> two", "one two"),
+    ("<b title=\"open>one</b> <i>two", "one two"), ("<p hidden title=it's>one</p>two", "two"), ("a <b>c</b> <p x", "a c <p x"), ("a<!-- <p>b", "a"),
     ("</p></div><b>unclosed", "unclosed"), ("", ""), ("<p", "<p"),
 ])
 def test_render(page, text):
@@ -28,3 +32,14 @@ def test_deep_and_null_pages(spark):
     rows = [(1, "<div>" * 20000 + "deep", "old"), (2, None, "old"), (3, "", None)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
     assert [tuple(r) for r in got] == [(1, "deep", 1), (2, None, 0), (3, "", 0)]
+
+
+@pytest.mark.parametrize("page,words", [
+    ("<table><tr><td>x " * 1000 + "y", 1001), ("<table><tr><td>" * 60_000 + "y", 1), ("<a b=\"c " * 100_000, None), ("<a title=it's>x " * 60_000, 60_000),
+    ("<b>x " * 100_000 + "</i>" * 100_000, 100_000), ("<p " * 300_000, None),
+])
+def test_broken_pages_keep_their_text_and_take_seconds(page, words):
+    start = time.perf_counter()
+    text = render(build_tree(page))
+    assert time.perf_counter() - start < 20
+    assert words is None or len(text.split()) == words

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from centrum.llm.ngram_join import folded, matching, signatures, similar_groups, sketch
+from centrum.llm.ngram_join import COMMON, COMMON_BITS, folded, matching, signatures, similar_groups, sketch
 from tests.llm.conftest import UPPER, words
 
 
@@ -30,6 +30,7 @@ def test_equals_brute_force(spark, document_rows, n, threshold):
 
 def test_sets_above_the_threshold_share_a_signature():
     r = np.random.default_rng(1)
+    common = r.integers(0, 256, (len(COMMON), COMMON_BITS // 8), dtype=np.uint8)
     for size in [1, 2, 3, 4, 5, 7, 8, 12, 16, 21, 28, 40, 90, 200, 700] * 20:
         x = r.integers(0, 2**63, size, dtype=np.uint64)
         for gone in {0, size // 7, size // 8}:
@@ -37,7 +38,7 @@ def test_sets_above_the_threshold_share_a_signature():
             y = np.r_[x[gone:], r.integers(0, 2**63, max(0, more), dtype=np.uint64)]
             common = size - gone
             if common >= 0.75 * (size + len(y) - common):
-                assert np.intersect1d(signatures(np.unique(x), 0.75), signatures(np.unique(y), 0.75)).size
+                assert np.intersect1d(signatures(np.unique(x), 0.75, common), signatures(np.unique(y), 0.75, common)).size
 
 
 def test_empty_table(spark):
@@ -59,3 +60,15 @@ def test_bitmap_keeps_every_match_and_little_else(spark):
     found = {r.id for r in matching(rows, "number", rows.where("id % 10 = 0").selectExpr("number AS key")).collect()}
     assert set(range(0, 20000, 10)) <= found and len(found) < 2100
     assert matching(rows, "number", rows.where("id < 0").selectExpr("number AS key")).count() == 0
+
+
+def test_a_shared_passage_brings_no_unrelated_texts_together():
+    r = np.random.default_rng(7)
+    passage = r.integers(0, 2**63, 120, dtype=np.uint64)
+    sets = [np.unique(np.r_[passage, r.integers(0, 2**63, 280, dtype=np.uint64)]) for _ in range(30)]
+    values, times = np.unique(np.concatenate([signatures(x, 0.75) for x in sets]), return_counts=True)
+    assert (times >= COMMON[0]).any()
+    common, bit = np.zeros((len(COMMON), COMMON_BITS // 8), np.uint8), values[times >= COMMON[0]] % np.uint64(COMMON_BITS)
+    np.bitwise_or.at(common[0], bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+    times = np.unique(np.concatenate([signatures(x, 0.75, common) for x in sets]), return_counts=True)[1]
+    assert (times < COMMON[0]).all()

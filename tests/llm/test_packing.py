@@ -27,7 +27,7 @@ def test_ids_equal_the_tokenizers_library():
     other = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     r = random.Random(2)
     signs = "ab's 'll  \n\t\r\x0b\x1c\x85\xa0 ​é٣²字🙂<|endoftext|>.,!0129_-ßÁ"
-    for text in ["", "<|endoftext|>"] + ["".join(r.choice(signs) for _ in range(r.randint(1, 60))) for _ in range(3000)]:
+    for text in ["", "<|endoftext|>", " " * 1_000_000, "a" + "\n" * 1_000_000 + "b"] + ["".join(r.choice(signs) for _ in range(r.randint(1, 60))) for _ in range(3000)]:
         assert token_ids(text, FOLDER, 1).tolist() == [*other.encode(text, add_special_tokens=False).ids, 1]
 
 
@@ -52,3 +52,10 @@ def test_sequences_round_trip(spark, document_rows):
 @needs_tokenizer
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FOLDER).collect() == []
+
+
+@needs_tokenizer
+def test_short_texts_fill_sequences(spark):
+    docs = spark.range(12_800).selectExpr("id AS doc_id", "if(id % 4 = 0, 'a b', null) AS text")
+    tokens = 9_600 + 3_200 * len(token_ids("a b", FOLDER, 1))
+    assert pack_documents(docs, FOLDER).agg({"sequence_id": "max"}).first()[0] < tokens / 2048 + 3
