@@ -36,8 +36,8 @@ def test_sets_above_the_threshold_share_a_signature():
         for gone in {0, size // 7, size // 8}:
             more = int(((size - gone) / 0.75 - size)) if gone < size // 7 else gone
             y = np.r_[x[gone:], r.integers(0, 2**63, max(0, more), dtype=np.uint64)]
-            common = size - gone
-            if common >= 0.75 * (size + len(y) - common):
+            both = size - gone
+            if both >= 0.75 * (size + len(y) - both):
                 assert np.intersect1d(signatures(np.unique(x), 0.75, common), signatures(np.unique(y), 0.75, common)).size
 
 
