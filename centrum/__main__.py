@@ -7,11 +7,14 @@ Jobs:
   choose-k        RUN_CENTRES POINTS_PARQUET OUTPUT [--overwrite]
   scale           FLIGHTS OUTPUT [--csv --overwrite]
   load            FLIGHTS OUTPUT [--csv]
+  prepare-exports EXPORTS OUTPUT [--csv --overwrite]
+  score           MODEL FLIGHTS OUTPUT [--csv --overwrite]
   word-count      INPUT_TEXT OUTPUT [--overwrite]
 
 ``seed-file``, ``multi-run`` and ``choose-k`` take the points that ``scale``
 writes (OUTPUT/scaled); ``choose-k`` takes the centres that ``multi-run``
-writes (OUTPUT/centers).  FLIGHTS is Parquet, or CSV with a header (``--csv``).
+writes (OUTPUT/centers).  ``score`` takes a model that ``flight-kmeans`` writes
+(OUTPUT/model) and flights or prepared exports (OUTPUT/features).  FLIGHTS is Parquet, or CSV with a header (``--csv``).
 """
 
 from __future__ import annotations
@@ -67,6 +70,19 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output")
     p.add_argument("--csv", action="store_true")
 
+    p = sub.add_parser("prepare-exports", help="turn exports with dates and clock times into clustering features")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("--csv", action="store_true")
+    p.add_argument("--overwrite", action="store_true")
+
+    p = sub.add_parser("score", help="assign flights to the clusters of a saved model")
+    p.add_argument("model")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("--csv", action="store_true")
+    p.add_argument("--overwrite", action="store_true")
+
     p = sub.add_parser("word-count", help="count space-separated tokens and write (word,count) lines")
     p.add_argument("input")
     p.add_argument("output")
@@ -75,6 +91,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"centrum-{args.job}")
     from centrum.plans import jobs
+    from centrum.sources.csv import read_csv_strings
 
     def flights():
         return jobs.read_flight_csv(spark, args.input) if args.csv else spark.read.parquet(args.input)
@@ -97,6 +114,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.feature_scaling_job(spark, flights(), args.output, args.overwrite)
     elif args.job == "load":
         jobs.flight_features_load(spark, flights(), args.output)
+    elif args.job == "prepare-exports":
+        exports = read_csv_strings(spark, args.input) if args.csv else spark.read.parquet(args.input)
+        jobs.prepare_exports_job(spark, exports, args.output, args.overwrite)
+    elif args.job == "score":
+        jobs.score_flights_job(spark, args.model, flights(), args.output, args.overwrite)
     elif args.job == "word-count":
         jobs.word_count_job(spark, args.input, args.output, args.overwrite)
 

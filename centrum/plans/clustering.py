@@ -281,33 +281,28 @@ def best_run_per_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_k_automatically(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cluster count picked from the cost-against-k curve by the elbow rule.
+    """One cluster count picked from the cost-against-k curve by the elbow rule: k, run_id, sum_dist.
 
-    The curve is the cheapest restart per k of the k = 2..7 grid.  After
-    scaling k and cost to [0, 1], the elbow is the k farthest below the chord
-    from the first to the last point (ties to the smaller k).
+    The curve is the cheapest restart per k of the k = 2..7 grid.
     """
     scored, _ = _scored(spark, data_dir, inputs.GRID_K2_7)
-    curve = sorted((r["k"], r["sum_dist"]) for r in best_per_label(scored).collect())
-    return spark.createDataFrame([elbow(curve)], "k int, sum_dist double, drop_below_chord double")
+    best = {r["k"]: r for r in best_per_label(scored).collect()}
+    k = elbow([(k, r["sum_dist"]) for k, r in best.items()])
+    return spark.createDataFrame([(k, best[k]["run_id"], best[k]["sum_dist"])], "k int, run_id int, sum_dist double")
 
 
-def elbow(curve: list[tuple[int, float]]) -> tuple[int, float, float]:
-    """``(k, cost, distance below the chord)`` of the elbow of a cost curve."""
-    if len(curve) < 3:
-        k, c = min(curve, key=lambda p: (p[1], p[0]))
-        return k, c, 0.0
+def elbow(curve: list[tuple[int, float]]) -> int:
+    """The k whose cost lies farthest below the line from the smallest k to the largest.
+
+    Ties go to the smaller k, which is also the answer if no cost lies below the line.
+    """
+    curve = sorted(curve)
     (k0, c0), (k1, c1) = curve[0], curve[-1]
-    kspan = (k1 - k0) or 1
-    cspan = (c0 - c1) or 1.0
-    best = None
-    for k, c in curve:
-        x = (k - k0) / kspan
-        y = (c0 - c) / cspan
-        gap = y - x
-        if best is None or gap > best[2]:
-            best = (k, c, gap)
-    return best
+    # Times the width of the curve, so that nothing is divided.
+    below = lambda k, cost: c0 * (k1 - k) + c1 * (k - k0) - cost * (k1 - k0)
+    inner = [(-below(k, cost), k) for k, cost in curve[1:-1]]
+    gap, k = min(inner, default=(0, k0))
+    return k if gap < 0 else k0
 
 
 # --------------------------------------------------------------------------

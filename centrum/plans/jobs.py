@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from centrum.functions.numbers import WHITESPACE
 from centrum.operators import kmeans as km
+from centrum.operators.exports import check_exports
+from centrum.operators.model import ScaledModel
 from centrum.operators.nearest import cluster_partials
 from centrum.operators.sampling import draw_distinct
 from centrum.operators.scaling import ScalerStats, fit_scaler, scale_minmax, stats_table
@@ -166,6 +168,32 @@ def read_current_versions(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/version={latest}")
 
 
+def prepare_exports_job(spark: SparkSession, exports: DataFrame, output: str, overwrite: bool = False) -> str:
+    """Turn raw exports with calendar dates and clock times into the feature table that the other jobs read.
+
+    Writes ``output/features`` (record_id, an empty loaded_at, month and the 13
+    features) and ``output/quarantine``: exports with an invalid feature, with
+    the first column at fault and its raw value.  Returns the features' path.
+    """
+    from pyspark import StorageLevel
+
+    checked = check_exports(exports).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = checked.where("n_bad > 0").select("export_id", "file_name", "bad_column", "bad_value", "n_bad")
+        bad.write.mode(_mode(overwrite)).parquet(f"{output}/quarantine")
+        good = checked.where("n_bad = 0").select(F.col("export_id").alias("record_id"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "month", *FEATURES)
+        good.write.mode(_mode(overwrite)).parquet(f"{output}/features")
+    finally:
+        checked.unpersist()
+    return f"{output}/features"
+
+
+def score_flights_job(spark: SparkSession, model: str, flights: DataFrame, output: str, overwrite: bool = False) -> None:
+    """Assign valid current flights to the clusters of a saved model: ``output`` has record_id, cluster and distance."""
+    points = valid_points(current_versions(flights.select("record_id", "loaded_at", *FEATURES)), FEATURES)
+    ScaledModel.load(spark, model).score(points).write.mode(_mode(overwrite)).parquet(output)
+
+
 # --------------------------------------------------------------------------
 # Scaling
 # --------------------------------------------------------------------------
@@ -215,8 +243,9 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
     (``output/quarantine``), min-max scales the rest, draws ``k`` distinct
     random centres, fits until the summed shift is below ``tol`` or
     ``max_iter`` iterations, writes the centres as ``[v1,...,vd]`` lines in
-    cluster order (``output/centers``) and the scaling statistics
-    (``output/stats``), and reports iterations, convergence and cost.
+    cluster order (``output/centers``), the scaling statistics
+    (``output/stats``) and both as a model for ``score_flights_job``
+    (``output/model``), and reports iterations, convergence and cost.
     """
     from pyspark import StorageLevel
 
@@ -248,6 +277,7 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
         px.unpersist()
     model = km.centroids_df(spark, result)
     write_lines(centroid_lines(model), f"{output}/centers", mode=mode, order_by=["cluster"])
+    ScaledModel(stats, km.final_runs(result)[0].centers).save(spark, f"{output}/model", mode)
     n_quarantined = spark.read.parquet(f"{output}/quarantine").count()
     r = result.runs[0]
     report = FitReport(k, r.iterations, r.converged, float(cost["sum_dist"]), float(cost["sse"]), stats.n[0], n_quarantined)

@@ -10,7 +10,7 @@ from centrum.functions.numbers import WHITESPACE
 
 def _parsed(requests: DataFrame, value_col: str = "value") -> DataFrame:
     t = F.btrim(F.col(value_col), F.lit(WHITESPACE))
-    k = F.when(t.rlike(r"^[0-9]+$") & (F.length(t) <= 10), t.try_cast("long"))
+    k = F.when(t.rlike(r"^[0-9]+$"), F.regexp_replace(t, "^0+(?=[0-9])", "").try_cast("long"))
     reason = (
         F.when(t == "", F.lit("empty"))
         .when(~t.rlike(r"^[0-9]+$"), F.lit("not a whole number"))

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["flight_records", "point_lines", "text_lines", "seed_lines", "k_requests", "embeddings", "lineitem",
+TABLES = ["flight_records", "flight_exports", "point_lines", "text_lines", "seed_lines", "k_requests", "embeddings", "lineitem",
           "documents"]
 
 

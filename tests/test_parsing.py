@@ -78,10 +78,10 @@ def test_point_lines(spark):
 
 
 def test_run_grid(spark):
-    values = ["5", "5 ", "", "abc", "0", "1", "-3", "2.0", "30", "4", "4", "\t6", "9\r", "99999999999"]
+    values = ["5", "5 ", "", "abc", "0", "1", "-3", "2.0", "30", "4", "4", "\t6", "9\r", "99999999999", "00000000005", "000"]
     rows = [("g", i + 1, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "file_name string, line_no int, value string")
     got = [(r.line_no, r.run_id, r.k, r.restart) for r in run_grid(df).orderBy("line_no").collect()]
     assert got == [(1, 0, 5, 0), (2, 1, 5, 1), (9, 2, 30, 0), (10, 3, 4, 0), (11, 4, 4, 1), (12, 5, 6, 0),
-                   (13, 6, 9, 0)]
-    assert invalid_requests(df).count() == 7
+                   (13, 6, 9, 0), (15, 7, 5, 2)]
+    assert invalid_requests(df).count() == 8
