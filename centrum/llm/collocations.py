@@ -23,13 +23,14 @@ from centrum.llm.storage import stored
 from centrum.llm.words import hashed_words, mix, ngrams
 
 #: Words of a task whose phrases are combined before they are sent.
-COMBINED_TOGETHER = 4_000_000
+COMBINED_TOGETHER = 3_000_000
 #: Bytes of text read at a time; a longer text is read whole.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 3 << 20
 #: Phrases sent at a time.
 SENT_TOGETHER = 20_000
-#: Bits of the bitmap of frequent words and pairs: 16 MB, whatever the input.
-FILTER_BITS = 1 << 27
+#: Different hashes of word pairs, and the bits of the bitmap of frequent ones: 16 MB, whatever the input.
+#: Pairs that share a hash or a bit may pass for frequent; their phrases are dropped when all are counted.
+PAIRS, FILTER_BITS = np.uint64(1 << 40), 1 << 27
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Lower-cases A-Z and turns the characters between pieces into line breaks.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -56,8 +57,7 @@ class _Chunk:
         self.piece = np.searchsorted(breaks, self.starts) + np.searchsorted(offsets - offsets[0], self.starts, "right")
         self.joined = self.piece[1:] == self.piece[:-1]
         salt = np.uint64(int.from_bytes(lang.encode()[:8].ljust(8, b"\0"), "little"))
-        self.words = mix(self.hashes.astype(np.uint64) ^ salt)
-        self.pairs = mix(ngrams(self.words, 2))
+        self.pairs = mix(ngrams(self.hashes, 2) ^ salt) % PAIRS if len(self.hashes) > 1 else np.zeros(0, np.uint64)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Chunk]]:
@@ -72,17 +72,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Chunk]]:
                     yield name, _Chunk(own.slice(start, end - start), name)
 
 
-def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(phrase, n) of hashed words and pairs of neighbouring words."""
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pair, n) of hashed neighbouring words."""
     held, size = [], 0
 
     def combined() -> pa.RecordBatch:
-        phrase, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n.astype(np.int64))], ["phrase", "n"])
+        pair, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
 
     for _, chunk in _chunks(batches):
-        held += [chunk.words, chunk.pairs[chunk.joined]]
-        size += len(chunk.words) + len(held[-1])
+        held.append(chunk.pairs[chunk.joined])
+        size += len(held[-1])
         if size > COMBINED_TOGETHER:
             yield combined()
             held, size = [], 0
@@ -90,28 +90,34 @@ def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield combined()
 
 
-def _windows(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(lang, words, n) of the phrase from each frequent word on, which ends with its piece or before a rare pair.
+def _key(words: list[bytes]) -> bytes:
+    """Language and words as one text in which whatever begins alike sorts together: no word has the separator."""
+    return b"\0".join(w.replace(b"\1", b"\1\3").replace(b"\0", b"\1\2") if b"\0" in w or b"\1" in w else w for w in words)
 
-    The phrase without words stands for all words of the language.
-    """
 
-    def is_frequent(hashes: np.ndarray) -> np.ndarray:
-        bit = hashes % np.uint64(FILTER_BITS)
-        return (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _unkeyed(key: str) -> list[str]:
+    words = key.split("\0")
+    return [w.replace("\1\2", "\0").replace("\1\3", "\1") for w in words] if "\1" in key else words
 
+
+def _windows(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(phrase, n) of the language and phrase from each word on, which ends with its piece or before a rare pair.
+
+    A language without a phrase stands for all its words.
+    """
     for lang, chunk in _chunks(batches):
         count = len(chunk.starts)
         if not count:
             continue
-        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([[]], pa.list_(pa.string())), pa.array([count])], ["lang", "words", "n"])
-        goes_on = chunk.joined & is_frequent(chunk.pairs)
+        yield pa.RecordBatch.from_arrays([pa.array([_key([lang.encode()])]).cast(pa.string()), pa.array([count])], ["phrase", "n"])
+        bit = chunk.pairs % np.uint64(FILTER_BITS)
+        goes_on = chunk.joined & (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         size, on = np.ones(count, np.int64), np.ones(count, bool)
         for k in range(longest - 1):
-            on[: count - k - 1] &= goes_on[k:]
-            on[max(0, count - k - 1):] = False
+            left = max(0, count - k - 1)
+            on[:left] &= goes_on[k:]
+            on[left:] = False
             size += on
-        size[~is_frequent(chunk.words)] = 0
         # Equal phrases are found by two independent hashes.
         key, proof = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
         for m in range(1, longest + 1):
@@ -119,14 +125,13 @@ def _windows(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarr
             if len(at):
                 key[at], proof[at] = (ngrams(h, m)[at] + np.uint64(m) for h in (chunk.hashes, mix(chunk.hashes + np.uint64(1))))
         order = np.lexsort((proof, key))
-        order = order[size[order] > 0]
         key, proof = key[order], proof[order]
-        first = np.flatnonzero(np.r_[len(order) > 0, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])])
+        first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])])
         times, borders = np.diff(np.r_[first, len(order)]), np.r_[chunk.starts, len(chunk.data)]
         for at in range(0, len(first), SENT_TOGETHER):
             one, n = order[first[at: at + SENT_TOGETHER]], times[at: at + SENT_TOGETHER]
-            words = [chunk.data[a:b].split() for a, b in zip(borders[one].tolist(), borders[one + size[one]].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(words, pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array(n)], ["lang", "words", "n"])
+            phrases = [_key([lang.encode(), *chunk.data[a:b].split()]) for a, b in zip(borders[one].tolist(), borders[one + size[one]].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n)], ["phrase", "n"])
 
 
 def _sent(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -166,8 +171,8 @@ def _added_up(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple]:
     """
     now, sums, border = [], [], 0  # the words of the open phrases, their counts, how many of them began with the stream
     first = True
-    for lang, words, n in _rows(batches):
-        row = [lang, *words]
+    for phrase, n in _rows(batches):
+        row = _unkeyed(phrase)
         same = _common(now, row)
         for k in range(len(now), max(same, 1), -1):
             if sums[k - 1] >= least or k <= border:
@@ -215,19 +220,22 @@ def part_counts(phrases: DataFrame) -> DataFrame:
 
 def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """((lang, words, f) of phrases found ``least`` times or more, (lang, n) with the number of all words)."""
-    # A phrase can't be more frequent than its words and pairs, so windows skip rare words and end before rare pairs.
-    short = texts.mapInArrow(_short_counts, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.pmod("phrase", F.lit(FILTER_BITS)) + 1
-    bitmap = short.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    # A phrase can't be more frequent than its pairs of neighbouring words, so windows end before rare pairs.
+    pairs = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.pmod("pair", F.lit(FILTER_BITS)) + 1
+    bitmap = pairs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     frequent = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in bitmap.toLocalIterator():
         start = (row["bucket"] - 1) * 4096
         frequent[start: start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    windows = stored(texts.mapInArrow(lambda b: _windows(b, longest, frequent), "lang string, words array<string>, n long"), "windows")
-    ordered = windows.where(F.size("words") > 0).repartitionByRange("lang", "words").sortWithinPartitions("lang", "words")
+    windows = stored(texts.mapInArrow(lambda b: _windows(b, longest, frequent), "phrase string, n long"), "windows")
+    has_words = F.contains("phrase", F.lit("\0"))
+    ordered = windows.where(has_words).repartitionByRange("phrase").sortWithinPartitions("phrase")
     counted = ordered.mapInArrow(lambda b: _batched(_added_up(b, least), _COUNTED), "lang string, words array<string>, f long")
     phrases = counted.groupBy("lang", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    return stored(phrases, "phrases"), windows.where(F.size("words") == 0).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = windows.where(~has_words).groupBy("phrase").agg(F.sum("n").alias("n"))
+    lang = F.replace(F.replace("phrase", F.lit("\1\2"), F.lit("\0")), F.lit("\1\3"), F.lit("\1"))
+    return stored(phrases, "phrases"), totals.select(lang.alias("lang"), "n")
 
 
 def find_collocations(

@@ -39,7 +39,7 @@ def texts(document_rows):
     """Made-up texts with breaks, odd white space, control characters and phrases that contain each other."""
     rows = [(text, ["en", "de", None][i % 3]) for i, (_, text, _) in enumerate(document_rows)]
     rows += [("New York City, new york city! in NEW YORK.in the new\tyork  city\x01 \x1cof of of of of of", "en")] * 9
-    rows += [("the cat\x0bthe cat sat on;the mat\n\nthe cat sat on the mat", "")] * 5 + [("", "en"), (None, "fr"), (" .,! \n", "fr"), ("a b " * 3000, "de")]
+    rows += [("the cat\x0bthe cat sat on;the mat\n\nthe cat sat on the mat", "")] * 5 + [("a\0b c\1 a\0 b\1\2 d " * 30, "x\0\1"), ("a\0b c", "x"), ("", "en"), (None, "fr"), (" .,! \n", "fr"), ("a b " * 3000, "de")]
     return rows
 
 
