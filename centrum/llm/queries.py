@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from centrum.llm import collocations, decontamination, html_text, line_frequency, ngram_join, packing, pseudonyms, quality_mil, substring_dedup, toxicity
 from centrum.llm.examples import labelled_texts
 
+log = logging.getLogger("centrum")
+
 #: Labelled documents that a classifier is fitted on at most.
 TOXICITY_EXAMPLES = 20_000
 QUALITY_EXAMPLES = 8_000
@@ -63,7 +66,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret of the pseudonyms, from the setting ``spark.centrum.pseudonymKey``; without it they can be reversed by anyone."""
-    return spark.conf.get("spark.centrum.pseudonymKey", "not a secret")
+    key = spark.conf.get("spark.centrum.pseudonymKey", None)
+    if not key:
+        log.warning("spark.centrum.pseudonymKey is not set: anyone can reverse these pseudonyms")
+    return key or "not a secret"
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
