@@ -9,8 +9,9 @@ Design
   ``m`` centres).  Each iteration handles every active run in a single scan:
   each task compares its points with the centres of all active runs
   (``centrum.operators.nearest``) and emits per-(run, cluster) counts and
-  coordinate sums; Spark adds the partials of all tasks.  Only runs x k rows
-  per task are shuffled, so a hot cluster never lands on one reducer.
+  coordinate sums.  These are added in the order of the partitions, so a fit
+  can be repeated to the last bit.  Only runs x k rows leave a task, so a hot
+  cluster never lands on one reducer.
 * The nearest centre is the smallest squared distance; equal distances go to
   the lowest cluster id.
 * The driver keeps only centres: it forms the means (an empty cluster keeps
@@ -29,6 +30,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,49 +171,53 @@ def _euclid(a: Sequence[float], b: Sequence[float], dims: int) -> float:
     return math.sqrt(acc)
 
 
-# Largest number of per-task partial rows (tasks x clusters) summed on the
-# driver; beyond it the partials are added by a Spark aggregate instead.
+# Largest number of partial rows (tasks x clusters) that the driver adds; while
+# there are more, Spark adds blocks of them first.  The sums are the same.
 DRIVER_COMBINE_ROWS = 200_000
 
 
-def _cluster_totals(points_x: DataFrame, runs: Sequence[Run], d: int, dims: int | None,
-                    n_partitions: int | None) -> dict[int, dict[int, tuple[int, list[float]]]]:
-    """{run_id: {cluster: (n, coordinate sums)}} for one assignment pass.
+def cluster_totals(points_x: DataFrame, runs: Sequence[Run], d: int, dims: int | None = None,
+                   n_partitions: int | None = None) -> dict[int, dict[int, np.ndarray]]:
+    """{run_id: {cluster: totals}} for one assignment pass; totals are n, the coordinate sums, sum_dist and sse.
 
-    When the per-task partials are few they are collected and added in
-    partition order, which makes the sums - and so every later iteration -
-    independent of task completion order; otherwise Spark adds them.
+    The partials of ``nearest.BLOCK`` neighbouring partitions are added in
+    their order, then those of as many neighbouring blocks, until one row is
+    left.  Neither the order in which tasks end nor the place of the addition
+    changes a bit of the result.
     """
-    per_run: dict[int, dict[int, tuple[int, list[float]]]] = {r.run_id: {} for r in runs}
-    n_clusters = sum(r.m for r in runs)
-    if n_partitions is not None and n_partitions * n_clusters <= DRIVER_COMBINE_ROWS:
-        rows = nearest.cluster_partials(points_x, runs, d, dims, combine=False).collect()
-    else:
-        rows = nearest.cluster_partials(points_x, runs, d, dims).collect()
-    for row in rows:
-        got = per_run[row["run_id"]]
-        sums = [row[f"_s{i}"] for i in range(d)]
-        if row["cluster"] in got:
-            n0, s0 = got[row["cluster"]]
-            got[row["cluster"]] = (n0 + int(row["n"]), [a + b for a, b in zip(s0, sums)])
-        else:
-            got[row["cluster"]] = (int(row["n"]), sums)
-    return per_run
+    if n_partitions is None:
+        n_partitions = points_x.rdd.getNumPartitions()
+    totals: dict[int, dict[int, np.ndarray]] = {r.run_id: {} for r in runs}
+    for group in nearest.model_groups(runs, d):
+        partials = nearest.cluster_partials(points_x, group, d, dims, combine=False)
+        n_clusters, parts = sum(r.m for r in group), n_partitions
+        while parts > 1 and parts * n_clusters > DRIVER_COMBINE_ROWS:
+            partials, parts = nearest.add_blocks(partials), math.ceil(parts / nearest.BLOCK)
+        level = {(r[0], r[1], r[2]): np.array(r[3:], dtype=np.float64) for r in partials.collect()}
+        while any(part for _, _, part in level):
+            blocks: dict[tuple[int, int, int], np.ndarray] = {}
+            for run_id, cluster, part in sorted(level):
+                key = run_id, cluster, part // nearest.BLOCK
+                blocks[key] = blocks.get(key, 0.0) + level[run_id, cluster, part]
+            level = blocks
+        for (run_id, cluster, _), values in level.items():
+            totals[run_id][cluster] = values
+    return totals
 
 
 def lloyd_step(points_x: DataFrame, runs: Sequence[Run], d: int, dims: int | None = None,
                on_empty: str = "keep", n_partitions: int | None = None):
     """One iteration for every run: returns {run_id: (new centres, counts, shift)}."""
-    per_run = _cluster_totals(points_x, runs, d, dims, n_partitions)
+    per_run = cluster_totals(points_x, runs, d, dims, n_partitions)
     dd = d if dims is None else dims
     out = {}
     for run in runs:
         got = per_run[run.run_id]
         new_centers, counts, shift = [], [], 0.0
         for j, old in enumerate(run.centers):
-            n, sums = got.get(j, (0, None))
+            n = int(got[j][0]) if j in got else 0
             if n > 0:
-                new = [s / n for s in sums]
+                new = [float(s) / n for s in got[j][1:d + 1]]
             elif on_empty == "keep":
                 new = list(old)
             else:
@@ -395,12 +401,12 @@ def final_runs(fit_result: FitResult) -> list[Run]:
 
 def run_costs(points_x: DataFrame, runs: Sequence[Run], d: int, dims: int | None = None) -> DataFrame:
     """Per run: reassign every point to its nearest centre; n, sum_dist and sse."""
-    totals = nearest.cluster_partials(points_x, runs, d, dims)
-    return totals.groupBy("run_id").agg(
-        F.sum("n").alias("n"),
-        F.sum("sum_dist").alias("sum_dist"),
-        F.sum("sse").alias("sse"),
-    )
+    rows = []
+    for run_id, got in cluster_totals(points_x, runs, d, dims).items():
+        if got:
+            total = np.sum([got[j] for j in sorted(got)], axis=0)
+            rows.append((run_id, int(total[0]), float(total[-2]), float(total[-1])))
+    return points_x.sparkSession.createDataFrame(rows, "run_id int, n long, sum_dist double, sse double")
 
 
 def cost_to_updated(points_x: DataFrame, fit_result: FitResult, d: int) -> DataFrame:

@@ -27,7 +27,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances held at once by a task: a tile fits the processor's cache.
 TILE_VALUES = 65_536
 
+# Partial sums of this many neighbouring partitions are added at a time.
+BLOCK = 256
+
 # Upper bound on runs x clusters x dimensions shipped with each task.
 MAX_MODEL_VALUES = 4_000_000
 
@@ -53,6 +56,19 @@ def check_model_size(n_values: int) -> None:
             f"model of {n_values} values exceeds the bound of {MAX_MODEL_VALUES}; fit the runs in smaller groups")
 
 
+def model_groups(runs: Sequence, d: int) -> list[list]:
+    """The runs in groups whose centres can travel with a task together."""
+    groups, size = [], 0
+    for run in runs:
+        values = len(run.centers) * d
+        if not groups or size + values > MAX_MODEL_VALUES:
+            groups.append([])
+            size = 0
+        groups[-1].append(run)
+        size += values
+    return groups
+
+
 def squared_distances(x: np.ndarray, centers: np.ndarray, dims: int) -> np.ndarray:
     """(n, m) squared distances over the first ``dims`` coordinates, added in order.
 
@@ -114,11 +130,11 @@ def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | No
 
     Each task reduces its partition to at most runs x k rows; with
     ``combine`` a final ``groupBy`` adds the partials of all tasks, otherwise
-    the per-task partials are returned as they are.
+    the per-task partials are returned with their partition ``part``.
     """
     models = _models(runs, d)
     dd = d if dims is None else dims
-    names = ["run_id", "cluster", "n", *[f"_s{i}" for i in range(d)], "sum_dist", "sse"]
+    names = ["run_id", "cluster", "part", "n", *[f"_s{i}" for i in range(d)], "sum_dist", "sse"]
 
     def kernel(batches):
         acc = {rid: [np.zeros(c.shape[0], np.int64), np.zeros((c.shape[0], d)), np.zeros(c.shape[0]),
@@ -136,23 +152,23 @@ def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | No
                     a[1][:, i] += np.bincount(best, weights=x[:, i], minlength=m)
                 a[2] += np.bincount(best, weights=np.sqrt(bd2), minlength=m)
                 a[3] += np.bincount(best, weights=bd2, minlength=m)
-        cols = {n: [] for n in names}
+        cols, part = {n: [] for n in names}, TaskContext.get().partitionId()
         for rid, centers in models:
             n, sums, sd, sse = acc[rid]
             for j in np.nonzero(n)[0]:
                 cols["run_id"].append(rid)
                 cols["cluster"].append(int(j))
+                cols["part"].append(part)
                 cols["n"].append(int(n[j]))
                 for i in range(d):
                     cols[f"_s{i}"].append(float(sums[j, i]))
                 cols["sum_dist"].append(float(sd[j]))
                 cols["sse"].append(float(sse[j]))
-        arrays = [pa.array(cols["run_id"], pa.int32()), pa.array(cols["cluster"], pa.int32()),
-                  pa.array(cols["n"], pa.int64())]
-        arrays += [pa.array(cols[n], pa.float64()) for n in names[3:]]
+        arrays = [pa.array(cols[n], pa.int32()) for n in names[:3]]
+        arrays += [pa.array(cols["n"], pa.int64()), *[pa.array(cols[n], pa.float64()) for n in names[4:]]]
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    schema = "run_id int, cluster int, n long, " + ", ".join(f"_s{i} double" for i in range(d)) + ", sum_dist double, sse double"
+    schema = "run_id int, cluster int, part int, n long, " + ", ".join(f"_s{i} double" for i in range(d)) + ", sum_dist double, sse double"
     partials = points_x.select(*[xcol(i) for i in range(d)]).mapInArrow(kernel, schema)
     if not combine:
         return partials
@@ -164,6 +180,16 @@ def cluster_partials(points_x: DataFrame, runs: Sequence, d: int, dims: int | No
     )
 
 
+def add_blocks(partials: DataFrame) -> DataFrame:
+    """Per-task partials with those of each ``BLOCK`` neighbouring partitions added, in partition order."""
+    names = [c for c in partials.columns if c not in ("run_id", "cluster", "part")]
+    blocks = partials.groupBy("run_id", "cluster", F.floor(F.col("part") / BLOCK).cast("int").alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("part", *names))).alias("rows"))
+    types = dict(partials.dtypes)
+    return blocks.select("run_id", "cluster", "part", *[
+        F.aggregate(F.col(f"rows.{c}"), F.lit(0).cast(types[c]), lambda total, value: total + value).alias(c) for c in names])
+
+
 def _keep_schema(points_x: DataFrame, keep: Sequence[str]) -> str:
     fields = {f.name: f.dataType.simpleString() for f in points_x.schema.fields}
     return "".join(f"`{c}` {fields[c]}, " for c in keep)
@@ -202,7 +228,8 @@ def assign_points(points_x: DataFrame, runs: Sequence, d: int, keep: Sequence[st
                 yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "run_id", "cluster", "d2"])
 
     schema = _keep_schema(points_x, keep) + "run_id int, cluster int, d2 double"
-    return points_x.select(*keep, *[xcol(i) for i in range(d)]).mapInArrow(kernel, schema)
+    columns = dict.fromkeys([*keep, *[xcol(i) for i in range(d)]])  # coordinates may be kept as well
+    return points_x.select(*columns).mapInArrow(kernel, schema)
 
 
 def all_distances(points_x: DataFrame, run, d: int, keep: Sequence[str] = ()) -> DataFrame:

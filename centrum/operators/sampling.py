@@ -68,11 +68,18 @@ def draw_distinct(points: DataFrame, grid: Sequence[tuple[int, int]], seed: int,
     grid_df = spark.createDataFrame([(int(r), int(k)) for r, k in grid], grid_schema)
     fraction = min(1.0, (oversample * k_max + 64.0) / max(1, n_points))
     run_ids = F.array(*[F.lit(int(r)) for r, _ in grid])
+
+    def keyed_run(run_id):
+        h = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), run_id, _normalized(col)), 1)
+        return F.struct(run_id.alias("run_id"), h.alias("_h"))
+
     while True:
-        fanned = points.select(F.col(id_col), F.col(col), F.explode(run_ids).alias("run_id"))
-        keyed = fanned.withColumn("_h", F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), F.col("run_id"), _normalized(col)), 1))
+        # Runs are filtered before a point is copied for each of them.
+        drawn = F.transform(run_ids, keyed_run)
         if fraction < 1.0:
-            keyed = keyed.where(F.col("_h") < F.lit(int(fraction * _TWO_63)))
+            bound = F.lit(int(fraction * _TWO_63))
+            drawn = F.filter(drawn, lambda run: run["_h"] < bound)
+        keyed = points.select(F.col(id_col), F.col(col), F.inline(drawn))
         distinct = keyed.groupBy("run_id", "_h", col).agg(F.min(id_col).alias(id_col))
         ranked = distinct.withColumn(
             "_rank", F.row_number().over(Window.partitionBy("run_id").orderBy("_h", col)))

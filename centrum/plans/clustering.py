@@ -133,23 +133,15 @@ def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 class PreparedPoints:
-    """Scaled flight points expanded and cached for the passes of one query."""
+    """Scaled flight points expanded and cached for the passes of one query.
+
+    ``raw`` and ``points`` read a stored table, so results may use them after the cache is released.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, keep=("record_id",)):
-        from pyspark import StorageLevel
-        from centrum.operators.scaling import fit_scaler, scale_minmax
-
-        # The raw points are cached while the statistics are fitted and the
-        # scaled copy is built, so the deliveries are merged and parsed once.
-        raw = inputs.flight_points(spark, data_dir, keep).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.stats = fit_scaler(raw, FEATURES)
-            self.points = scale_minmax(raw, self.stats)
-            self.x = km.prepare_points(self.points, D, keep=keep, n_points=self.stats.n[0])
-            self.x.count()
-        finally:
-            raw.unpersist()
-        self.points = inputs.scaled_flight_points(spark, data_dir, keep=keep, stats=self.stats).points
+        scaled = inputs.scaled_flight_points(spark, data_dir, keep)
+        self.raw, self.points, self.stats = scaled.raw, scaled.points, scaled.stats
+        self.x = km.prepare_points(self.points, D, keep=keep, n_points=self.stats.n[0])
 
     def draw(self, grid: list[tuple[int, int]], seed: int) -> DataFrame:
         """Initial centres for each (run id, k), drawn from the cached points."""
@@ -376,9 +368,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with PreparedPoints(spark, data_dir) as pp:
         model = _fitted_model(spark, data_dir, pp)
-        stats = pp.stats
-    raw = inputs.flight_points(spark, data_dir)
-    both = scale_minmax(raw.withColumn("raw", F.col("features")), stats)
+    both = scale_minmax(pp.raw.withColumn("raw", F.col("features")), pp.stats)
     px = km.expand_points(both, D, keep=("raw",))
     assigned = km.assignment(px, [model], D, keep=("raw",))
     per = assigned.groupBy("cluster").agg(
@@ -402,16 +392,16 @@ def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed:
 
 def seed_centroids(spark: SparkSession, data_dir: str, k: int = 25, seed: int = inputs.DEFAULT_SEED) -> DataFrame:
     """``k`` scaled points with pairwise different vectors, drawn uniformly: cluster, record_id, center."""
-    pts = inputs.scaled_flight_points(spark, data_dir).points
-    drawn = draw_distinct(pts, [(0, k)], seed)
+    scaled = inputs.scaled_flight_points(spark, data_dir)
+    drawn = draw_distinct(scaled.points, [(0, k)], seed, n_points=scaled.stats.n[0])
     return drawn.select("cluster", "record_id", "center")
 
 
 def seed_sets(spark: SparkSession, data_dir: str, grid_file: str = inputs.K_LIST, seed: int = inputs.DEFAULT_SEED) -> DataFrame:
     """An independent draw of k initial centres for every run of a cluster-count list."""
-    pts = inputs.scaled_flight_points(spark, data_dir).points
+    scaled = inputs.scaled_flight_points(spark, data_dir)
     grid = inputs.grid_of(spark, data_dir, grid_file)
-    drawn = draw_distinct(pts, [(r, k) for r, k, _ in grid], seed)
+    drawn = draw_distinct(scaled.points, [(r, k) for r, k, _ in grid], seed, n_points=scaled.stats.n[0])
     ks = spark.createDataFrame([(r, k) for r, k, _ in grid], "run_id int, k int")
     return drawn.join(ks, "run_id").select("run_id", "k", "cluster", "record_id", "center")
 

@@ -12,6 +12,7 @@ from centrum.operators.scaling import ScalerStats, fit_scaler, scale_minmax
 from centrum.operators.validation import valid_points
 from centrum.operators.versions import current_versions
 from centrum.schema import FEATURES
+from centrum.session import stored
 from centrum.sources import seeds as seed_src
 from centrum.sources.grids import run_grid
 from centrum.sources.tables import read_table
@@ -51,16 +52,23 @@ def flight_points(spark: SparkSession, data_dir: str, keep=("record_id",)) -> Da
 
 @dataclass
 class ScaledPoints:
+    raw: DataFrame
     points: DataFrame
     stats: ScalerStats
 
 
 def scaled_flight_points(spark: SparkSession, data_dir: str, keep=("record_id",),
                          stats: ScalerStats | None = None) -> ScaledPoints:
-    """Min-max scaled flight points and the statistics used (fitted unless given)."""
+    """Flight points, the same min-max scaled, and the statistics used (fitted unless given).
+
+    Fitting reads the points once more, so they are stored first: deliveries
+    are merged and parsed once, however often a query reads its points.
+    """
     raw = flight_points(spark, data_dir, keep)
-    stats = stats or fit_scaler(raw, FEATURES)
-    return ScaledPoints(scale_minmax(raw, stats), stats)
+    if stats is None:
+        raw = stored(raw, "flight-points")
+        stats = fit_scaler(raw, FEATURES)
+    return ScaledPoints(raw, scale_minmax(raw, stats), stats)
 
 
 def seed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,3 +156,23 @@ def test_sse_never_rises(spark):
 def test_bad_seed_width_is_rejected(spark):
     with pytest.raises(ValueError):
         km.fit(points_df(spark, [(0, 0)]), [km.Run(0, 2, ((0.0, 0.0), (1.0,)))])
+
+
+def test_sums_are_the_same_wherever_they_are_added(spark, monkeypatch):
+    pts = _random_data(13)
+    run = km.Run(0, 4, tuple(map(tuple, pts[[0, 100, 200, 300]])))
+    px = km.prepare_points(points_df(spark, pts), 5, partitions=11)
+    monkeypatch.setattr(km.nearest, "BLOCK", 3)
+    on_driver = km.fit(px, [run], prepared=px).runs[0]
+    monkeypatch.setattr(km, "DRIVER_COMBINE_ROWS", 0)
+    on_executors = km.fit(px, [run], prepared=px).runs[0]
+    assert on_driver.centers == on_executors.centers and on_driver.trace == on_executors.trace
+
+
+def test_runs_whose_centres_cannot_travel_together(spark, monkeypatch):
+    pts = _random_data(17)
+    px = km.prepare_points(points_df(spark, pts), 5, partitions=2)
+    runs = [km.Run(i, 2, tuple(map(tuple, pts[[i, 100 + i]]))) for i in range(5)]
+    together = km.fit(px, runs, prepared=px)
+    monkeypatch.setattr(km.nearest, "MAX_MODEL_VALUES", 25)
+    assert [r.centers for r in km.fit(px, runs, prepared=px).runs] == [r.centers for r in together.runs]
