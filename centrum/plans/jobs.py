@@ -21,7 +21,7 @@ from centrum.operators.exports import check_exports
 from centrum.operators.model import ScaledModel
 from centrum.operators.nearest import cluster_partials
 from centrum.operators.sampling import draw_distinct
-from centrum.operators.scaling import ScalerStats, fit_scaler, scale_minmax, stats_table
+from centrum.operators.scaling import ScalerStats, fit_scaler, scale_minmax, scale_unit_std, scale_zscore, stats_table
 from centrum.operators.text import word_count
 from centrum.operators.validation import feature_errors, valid_points
 from centrum.operators.vectors import assemble
@@ -68,8 +68,18 @@ def read_flight_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     return raw.select(identity[0].alias("record_id"), identity[1].alias("loaded_at"), *text)
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """A table of points: its ``features`` array, or the ``<feature>_Scaled`` columns that the scaling job writes."""
+def read_points(spark: SparkSession, path: str, csv: bool = False) -> DataFrame:
+    """A table of points: its ``features`` array, or the ``<feature>_Scaled`` columns that the scaling job writes.
+
+    With ``csv`` the points are CSV files with a header and are taken as they
+    are: every column but ``record_id`` is a coordinate, in the header's order.
+    A value that isn't a finite number fails the job that uses the points.
+    """
+    if csv:
+        table = read_csv_strings(spark, path, multi_line=False)
+        key = F.col("record_id").cast("long") if "record_id" in table.columns else F.monotonically_increasing_id()
+        values = [F.expr(f"try_cast(`{c.replace('`', '``')}` AS double)") for c in table.columns if c != "record_id"]
+        return table.select(key.alias("record_id"), F.array(*values).alias("features"))
     table = spark.read.parquet(path)
     if "features" in table.columns:
         return table
@@ -198,24 +208,29 @@ def score_flights_job(spark: SparkSession, model: str, flights: DataFrame, outpu
 # Scaling
 # --------------------------------------------------------------------------
 
-def feature_scaling_job(spark: SparkSession, flights: DataFrame, output: str, overwrite: bool = False) -> tuple[str, str]:
-    """Select the 13 features of valid current records, fit min-max statistics
+#: How features can be scaled: to [0, 1], to mean 0 and deviation 1, or to deviation 1 alone.
+SCALERS = {"minmax": scale_minmax, "zscore": scale_zscore, "unit-std": scale_unit_std}
+
+
+def feature_scaling_job(spark: SparkSession, flights: DataFrame, output: str, overwrite: bool = False,
+                        method: str = "minmax") -> tuple[str, str]:
+    """Select the 13 features of valid current records, fit their statistics
     and write ``output/stats`` (feature, n, min, max, mean, std) and
-    ``output/scaled`` (record_id, <feature>_Scaled ...)."""
+    ``output/scaled`` (record_id, <feature>_Scaled ...), scaled by a method of ``SCALERS``."""
     current = current_versions(flights.select("record_id", "loaded_at", *FEATURES))
     points = valid_points(current, FEATURES).persist()
     try:
         stats = fit_scaler(points, FEATURES)
         stats_path, scaled_path = f"{output}/stats", f"{output}/scaled"
         stats_table(stats, spark).coalesce(1).write.mode(_mode(overwrite)).parquet(stats_path)
-        scaled_table(points, stats).write.mode(_mode(overwrite)).parquet(scaled_path)
+        scaled_table(points, stats, method).write.mode(_mode(overwrite)).parquet(scaled_path)
     finally:
         points.unpersist()
     return stats_path, scaled_path
 
 
-def scaled_table(points: DataFrame, stats: ScalerStats) -> DataFrame:
-    scaled = scale_minmax(points, stats)
+def scaled_table(points: DataFrame, stats: ScalerStats, method: str = "minmax") -> DataFrame:
+    scaled = SCALERS[method](points, stats)
     return scaled.select("record_id", *[F.col("features")[i].alias(f"{c}_Scaled") for i, c in enumerate(FEATURES)])
 
 
@@ -286,7 +301,7 @@ def flight_kmeans_job(spark: SparkSession, input_path: str, output: str, k: int
 
 
 def multi_run_kmeans_job(spark: SparkSession, seed_file: str, points_path: str, output: str, tol: float = 1e-3,
-                         max_iter: int = 100, overwrite: bool = False, width: int | None = None) -> km.FitResult:
+                         max_iter: int = 100, overwrite: bool = False, width: int | None = None, csv: bool = False) -> km.FitResult:
     """Fit every run of one or more seed files on a table of points (see ``read_points``) and
     write each run's centres as one ``(k,List(List(...), ...))`` line.
 
@@ -295,7 +310,7 @@ def multi_run_kmeans_job(spark: SparkSession, seed_file: str, points_path: str,
     the fit fails when no line is well-formed or widths differ from the points.
     """
     lines = read_numbered_lines(spark, seed_file).withColumnRenamed("value", "line")
-    points = read_points(spark, points_path).select("features")
+    points = read_points(spark, points_path, csv).select("features")
     d = width or len(points.first()["features"])
     runs, files = [], []
     for name in sorted(r["file_name"] for r in lines.select("file_name").distinct().collect()):
@@ -350,7 +365,7 @@ def choose_k(spark: SparkSession, points: DataFrame, runs: list[km.Run], output:
     return best_per_label(scored).select("k", "run_id", "sum_dist", "sse", "iterations", "converged")
 
 
-def compare_runs_job(spark: SparkSession, centers: str, points_path: str, output: str, overwrite: bool = False) -> DataFrame:
+def compare_runs_job(spark: SparkSession, centers: str, points_path: str, output: str, overwrite: bool = False, csv: bool = False) -> DataFrame:
     """Cost fitted runs, read from their centre lines, on a table of points, and keep the cheapest for each k.
 
     A run costs the summed distance from every point to its nearest centre; ties
@@ -361,7 +376,7 @@ def compare_runs_job(spark: SparkSession, centers: str, points_path: str, output
     if not runs:
         raise ValueError(f"{centers}: no runs")
     d = len(runs[0].centers[0])
-    totals = cluster_partials(km.expand_points(read_points(spark, points_path), d), runs, d).collect()
+    totals = cluster_partials(km.expand_points(read_points(spark, points_path, csv), d), runs, d).collect()
     cost = {run.run_id: math.fsum(t["sum_dist"] for t in totals if t["run_id"] == run.run_id) for run in runs}
     sizes = {(t["run_id"], t["cluster"]): t["n"] for t in totals}
     best = {}

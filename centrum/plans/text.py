@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.operators import text as ops
-from centrum.operators.sketches import top_heavy_hitters
 from centrum.session import work_path
 from centrum.sources.grids import invalid_requests
 from centrum.sources.points import malformed_point_lines
@@ -73,9 +74,16 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def approx_top_words(spark: SparkSession, data_dir: str, n: int = 100, relative_error: float = 1e-4) -> DataFrame:
     """The most frequent tokens with upper-bound counts, within ``relative_error`` x tokens."""
-    words = ops.words(text_lines(spark, data_dir), "text")
-    top = top_heavy_hitters(words, "word", n, relative_error)
-    return top.select("rank", F.col("value").alias("word"), "n_est")
+    return most_frequent(ops.words(text_lines(spark, data_dir), "text"), n, relative_error)
+
+
+def most_frequent(words: DataFrame, n: int, relative_error: float) -> DataFrame:
+    """The ``n`` values of ``word`` with the largest estimated counts: rank, word, n_est.
+
+    Spark's sketch keeps its error below 3.5 times the words over the items tracked.
+    """
+    top = words.agg(F.expr(f"approx_top_k(word, {n}, {max(n, math.ceil(3.5 / relative_error))})").alias("top")).select(F.inline("top").alias("word", "n_est"))
+    return top.select(F.row_number().over(Window.orderBy(F.desc("n_est"), "word")).alias("rank"), "word", "n_est")
 
 
 def run_grid(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:

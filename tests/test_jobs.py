@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 
@@ -116,3 +117,29 @@ def test_feature_table_load_and_scaling(spark, tmp_path):
     second = jobs.merge_current_versions(spark, df, table)
     assert first.endswith("version=1") and second.endswith("version=2")
     assert jobs.read_current_versions(spark, table).count() == 60
+
+
+def test_scaled_points_are_fitted_straight_from_csv(spark, tmp_path):
+    rows = [(float(i % 2), i / 30) for i in range(30)]
+    write_csv(spark.createDataFrame(rows, "b double, a double"), str(tmp_path / "csv"))
+    points = jobs.read_points(spark, str(tmp_path / "csv"), csv=True)
+    assert sorted(tuple(r.features) for r in points.collect()) == sorted(rows)
+    jobs.seed_file_build_job(spark, points, [2], str(tmp_path / "seeds"))
+    run = jobs.multi_run_kmeans_job(spark, str(tmp_path / "seeds"), str(tmp_path / "csv"), str(tmp_path / "fit"), csv=True).runs[0]
+    best = jobs.compare_runs_job(spark, str(tmp_path / "fit" / "centers"), str(tmp_path / "csv"), str(tmp_path / "best"), csv=True)
+    assert sorted(r.n for r in best.collect()) == sorted(run.counts) and sum(run.counts) == 30
+
+
+def test_csv_point_that_is_no_number_fails_the_fit(spark, tmp_path):
+    write_csv(spark.createDataFrame([("1", "2"), ("x", "3")], "a string, b string"), str(tmp_path / "csv"))
+    (tmp_path / "seeds.txt").write_text("1@0.0,0.0\n")
+    with pytest.raises(Exception, match="finite values"):
+        jobs.multi_run_kmeans_job(spark, str(tmp_path / "seeds.txt"), str(tmp_path / "csv"), str(tmp_path / "fit"), csv=True)
+
+
+@pytest.mark.parametrize("method, mean, deviation", [("zscore", 0.0, 1.0), ("unit-std", None, 1.0)])
+def test_scaling_methods_of_the_job(spark, tmp_path, method, mean, deviation):
+    _, scaled = jobs.feature_scaling_job(spark, flights(spark), str(tmp_path / "out"), method=method)
+    values = [r[1] for r in spark.read.parquet(scaled).collect()]
+    assert math.isclose(statistics.stdev(values), deviation)
+    assert mean is None or math.isclose(statistics.fmean(values), mean, abs_tol=1e-9)

@@ -4,8 +4,8 @@ import pytest
 
 from centrum.operators import kmeans as km
 from centrum.operators.sampling import draw_distinct
-from centrum.operators.sketches import top_heavy_hitters
 from centrum.plans.jobs import multi_run_kmeans_job
+from centrum.plans.text import most_frequent
 from centrum.sources.centroids import read_centroids
 from centrum.sources.csv import read_csv_strings
 
@@ -45,5 +45,5 @@ def test_csv_columns_go_by_header(spark, tmp_path):
 def test_top_words_bounds_hold_beyond_the_capacity(spark):
     words = ["the"] * 900 + ["of"] * 500 + [f"w{i}" for i in range(3000)]
     values = spark.createDataFrame([(w,) for w in words], "word string").repartition(3)
-    got = {r.value: r.n_est for r in top_heavy_hitters(values, "word", 2, 1 / 20).collect()}
+    got = {r.word: r.n_est for r in most_frequent(values, 2, 1 / 20).collect()}
     assert 900 <= got["the"] <= 900 + len(words) / 20 and 500 <= got["of"] <= 500 + len(words) / 20

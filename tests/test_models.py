@@ -210,3 +210,18 @@ def test_choose_k_automatically(spark, odd):
     best = {r.k: r for r in clustering.choose_k_job(spark, odd).collect()}
     k = elbow([(k, r.sum_dist) for k, r in best.items()])
     assert [r.asDict() for r in row] == [{"k": k, "run_id": best[k].run_id, "sum_dist": pytest.approx(best[k].sum_dist)}]
+
+
+def test_cost_curve_from_a_weighted_sample(spark, sf001):
+    curve = models.coreset_cost_by_k(spark, sf001).orderBy("k").collect()
+    points, full = _points(sf001, flights.FLIGHT_POINTS_SQL, "record_id"), {r["k"]: r["sse"] for r in clustering.run_cost(spark, sf001).orderBy("sse", ascending=False).collect()}
+    assert [r["k"] for r in curve] == list(range(2, 21)) and {r["n"] for r in curve} == {len(points)}
+    assert all(r["sse"] < 1.1 * full[r["k"]] for r in curve)
+
+
+def test_trimmed_and_distance_seeded_clusterings_use_all_flights(spark, sf001):
+    n = len(_points(sf001, flights.FLIGHT_POINTS_SQL, "record_id"))
+    trimmed = models.trimmed_kmeans(spark, sf001).collect()
+    assert len(trimmed) == 25 and sum(r["n"] + r["n_ignored"] for r in trimmed) == n
+    assert 0 < sum(r["n_ignored"] for r in trimmed) <= 0.01 * n
+    assert sum(r["n"] for r in models.distance_seeded_kmeans(spark, sf001).collect()) == n
