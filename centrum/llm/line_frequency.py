@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrum.llm.storage import stored
+from centrum.session import stored
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
@@ -55,16 +55,18 @@ def _line_key(line: Column) -> Column:
 
 
 def judge_documents(
-    docs: DataFrame, host: Column, least_docs: int = 20, share: float = 0.05, least_left: float = 0.5, least_words: int = 50, most_repeated: float = 0.5,
+    docs: DataFrame, host: Column, least_docs: int = 20, share: float = 0.05, most_docs: int = 10_000, least_left: float = 0.5, least_words: int = 50, most_repeated: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: (id, key, text statistics, base_failed, removed_lines, kept).
 
     A line goes if ``least_docs`` distinct documents of its host hold it and
-    more than ``share`` of the host's documents do.  ``removed_lines`` numbers
+    these are more than ``share`` of the host's documents or more than
+    ``most_docs``.  ``removed_lines`` numbers
     those lines from 0, and ``kept`` is false if less than ``least_left`` of the
     text's characters is left or a basic rule fails.  A null text has no words;
     documents without a host are one host; ``key`` is a hash of id and text.
+    Repeated rows are judged alike, as if each were alone.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("id", "text"))
@@ -72,12 +74,13 @@ def judge_documents(
     lines = stored(lines.select("key", "host", "copy", "line_no", _line_key(F.col("line")).alias("line"), F.length("line").alias("chars")), "lines")
     sizes = lines.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("docs"))
     holders = lines.select("host", "line", "copy").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
-    frequent = stored(holders.join(sizes, "host").where(F.col("n") > F.col("docs") * share).select("host", "line"), "frequent-lines")
-    gone = lines.join(frequent, ["host", "line"]).groupBy("key").agg(F.array_sort(F.collect_set("line_no")).alias("removed_lines"), F.sum("chars").alias("gone"))
+    frequent = stored(holders.join(sizes, "host").where((F.col("n") > F.col("docs") * share) | (F.col("n") > most_docs)).select("host", "line"), "frequent-lines")
+    gone = lines.join(frequent, ["host", "line"]).groupBy("key", "host").agg(F.array_sort(F.collect_set(F.struct("line_no", "chars"))).alias("lines"))
+    gone = gone.select("key", "host", F.col("lines.line_no").alias("removed_lines"), F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("gone"))
 
     base_failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * most_repeated)
-    counted = text_statistics(docs.withColumn("chars", F.length("text")).drop("host")).withColumn("base_failed", base_failed)
+    counted = text_statistics(docs.withColumn("chars", F.length("text"))).withColumn("base_failed", base_failed)
     depleted = F.coalesce(F.col("gone") > F.col("chars") * (1 - least_left), F.lit(False))
-    return counted.join(gone, "key", "left").select(
+    return counted.join(gone, ["key", "host"], "left").select(
         F.col("id").alias(id_col), "key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"), (~F.col("base_failed") & ~depleted).alias("kept"))

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from centrum.llm.words import hashed_words
@@ -102,13 +103,23 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(bags)), pa.array(bags, pa.binary())], ["label", "bag"])
 
 
-def learn_quality(examples: DataFrame) -> list[np.ndarray]:
-    """Learn the model from ``examples(text, label)``, a bounded sample whose encodings fit the driver.
+def learn_quality(examples: DataFrame, most_passages: int = 2_000_000) -> list[np.ndarray]:
+    """Learn the model from ``examples(text, label)``, a bounded sample.
 
+    The driver fits on at most ``most_passages`` passages; if the sample has
+    more, its longest texts are left out.
     With labels of one kind only, or none, every text gets their mean (or one half).
     """
-    rows = examples.where("text IS NOT NULL AND label IS NOT NULL").select("text", "label").mapInArrow(_encoded, "label int, bag binary").orderBy("label", "bag").toPandas()
     d = len(_CLASSES) + 7
+    encoded = examples.where("text IS NOT NULL AND label IS NOT NULL").select("text", "label").mapInArrow(_encoded, "label int, bag binary").persist()
+    total, longest = 0, 0
+    for size, n in sorted(encoded.groupBy(F.length("bag")).count().collect()):
+        total += size // (4 * d) * n
+        if total > most_passages:
+            break
+        longest = size
+    rows = encoded.where(F.length("bag") <= longest).orderBy("label", "bag").toPandas()
+    encoded.unpersist()
     y = rows["label"].to_numpy(float)
     if len(set(y)) < 2:
         weights = [np.zeros(s) for s in _sizes(d)]

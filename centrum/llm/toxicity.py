@@ -10,6 +10,7 @@ small logistic regression weighs the kinds of hits.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections import Counter
@@ -23,6 +24,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from centrum.llm.examples import fit_logistic
 
+log = logging.getLogger("centrum")
+
 #: Shortest stem; whole words may be as short.
 STEM = 4
 LONGEST_STEM = 9
@@ -171,7 +174,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_toxicity(examples: DataFrame, most_terms: int = 2000) -> ToxicityModel:
     """Learn lexicon and weights from ``examples(text, label)``, a bounded sample.
 
-    Without toxic or without clean examples the lexicon is empty.
+    The lexicon keeps the ``most_terms`` terms that tell most about the label,
+    and a warning says so when there are more.  Without toxic or without clean
+    examples it is empty.
     """
     examples = examples.where("text IS NOT NULL AND label IS NOT NULL").select("text", "label")
     counts = examples.mapInArrow(_counted, "unit string, toxic long, clean long").groupBy("unit").sum("toxic", "clean").toDF("unit", "toxic", "clean").where("toxic >= 3 OR unit = ''").cache()
@@ -192,6 +197,8 @@ def learn_toxicity(examples: DataFrame, most_terms: int = 2000) -> ToxicityModel
                 taken.add(bare)
                 terms.append(bare if unit.endswith(" ") else bare + "*")
     counts.unpersist()
+    if len(terms) == most_terms:
+        log.warning("the toxicity lexicon is full: %d terms", most_terms)
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = TermAutomaton(terms)

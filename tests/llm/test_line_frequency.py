@@ -32,3 +32,20 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     rows += [(200 + i, body(99), "b") for i in range(40)]  # copies of one document are no boilerplate
     got = {r.doc_id: (r.removed_lines, r.kept) for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, host string"), F.col("host")).collect()}
     assert got[3] == ([1], True) and got[100] == ([0], False) and got[101] == ([], True) and got[102] == ([], False) and got[205] == ([], True)
+
+
+def test_repeated_rows_are_judged_as_if_alone(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # digits are alike in lines
+    body = lambda i: " ".join(f"w{i}x{j}".translate(letters) for j in range(60))
+    menu = "about our company and its many products " * 5
+    rows = [(i, f"{body(i)}\n{menu}", "a") for i in range(30)]
+    rows += [rows[3]] * 4
+    got = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, host string"), F.col("host")).collect()
+    assert len(got) == 34 and all(r.kept and r.removed_lines == [1] for r in got)
+
+
+def test_line_on_very_many_documents_goes_whatever_its_share(spark):
+    rows = [(i, f"{'about us ' * 9 if i < 30 else ''}\n{chr(97 + i % 26) * (1 + i // 26)}", "a") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string")
+    removed = lambda **limits: judge_documents(docs, F.col("host"), **limits).where("size(removed_lines) > 0").count()
+    assert removed() == 0 and removed(most_docs=29) == 30
