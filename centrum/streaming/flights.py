@@ -50,15 +50,12 @@ def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
 def _typed_changes(batch: DataFrame) -> DataFrame:
     """Per record of the batch, its latest delivery: typed features and ``valid``."""
     latest = latest_per_key(batch, ["record_id"], ["loaded_at"], [c for c in FLIGHT_COLUMNS if c != "record_id"])
-    typed = latest.select(
-        "record_id", "loaded_at",
-        F.upper(F.btrim("UniqueCarrier", F.lit(WHITESPACE))).alias("UniqueCarrier"),
-        "Origin", "Dest", *[parse_finite(c).alias(c) for c in FEATURES])
-    valid = None
-    for c in FEATURES:
-        cond = F.col(c).isNotNull()
-        valid = cond if valid is None else valid & cond
-    return typed.withColumn("valid", valid)
+    numbers = F.transform(F.array(*FEATURES), parse_finite)
+    # A generator, so that every cell is parsed once for both its value and ``valid``.
+    typed = F.inline(F.transform(F.array(numbers), lambda v: F.struct(
+        *[v[i].alias(c) for i, c in enumerate(FEATURES)], F.forall(v, lambda x: x.isNotNull()).alias("valid"))))
+    carrier = F.upper(F.btrim("UniqueCarrier", F.lit(WHITESPACE))).alias("UniqueCarrier")
+    return latest.select("record_id", "loaded_at", carrier, "Origin", "Dest", typed)
 
 
 def _quarantine_rows(batch: DataFrame) -> DataFrame:
