@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrum.operators import nearest
-from centrum.operators.nearest import nearest_centres, squared_distances, xcol
+from centrum.operators.nearest import nearest_centres, squared_distances
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -62,8 +62,7 @@ def silhouettes(points_x: DataFrame, runs: Sequence, d: int) -> dict[int, tuple[
 
     def kernel(batches):
         total = {m[0]: 0.0 for m in models}
-        for batch in batches:
-            x = np.column_stack([batch.column(xcol(i)).to_numpy(zero_copy_only=False) for i in range(d)])
+        for x in (points[:, :d] for batch in batches for points in nearest.matrices(batch, d)):
             for run_id, centers, own, n, means, spread in models:
                 step = max(1, nearest.TILE_VALUES // len(centers))
                 for start in range(0, len(x), step):
@@ -75,7 +74,7 @@ def silhouettes(points_x: DataFrame, runs: Sequence, d: int) -> dict[int, tuple[
 
     found = {}
     if models:
-        summed = points_x.select(*[xcol(i) for i in range(d)]).mapInArrow(kernel, "run_id int, total double")
+        summed = nearest.coordinates(points_x, d).mapInArrow(kernel, "run_id int, total double")
         found = {r["run_id"]: r["total"] for r in summed.groupBy("run_id").agg(F.sum("total").alias("total")).collect()}
     sizes = {m[0]: int(m[3].sum()) for m in models}
     return {r.run_id: (len(clusters[r.run_id]), found[r.run_id] / sizes[r.run_id] if r.run_id in found else None) for r in runs}
@@ -103,8 +102,7 @@ def agreement(points_x: DataFrame, runs: Sequence, d: int) -> list[tuple[int, in
 
     def kernel(batches):
         tables = [np.zeros(sizes[a] * sizes[b], np.int64) for a, b in pairs]
-        for batch in batches:
-            x = np.column_stack([batch.column(xcol(i)).to_numpy(zero_copy_only=False) for i in range(d)])
+        for x in (points[:, :d] for batch in batches for points in nearest.matrices(batch, d)):
             best, _ = nearest_centres(x, centers, bounds, d)
             for table, (a, b) in zip(tables, pairs):
                 table += np.bincount(best[a] * sizes[b] + best[b], minlength=len(table))
@@ -112,7 +110,7 @@ def agreement(points_x: DataFrame, runs: Sequence, d: int) -> list[tuple[int, in
             cells = np.flatnonzero(table)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), i, np.int32)), pa.array(cells), pa.array(table[cells])], ["pair", "cell", "n"])
 
-    counts = points_x.select(*[xcol(i) for i in range(d)]).mapInArrow(kernel, "pair int, cell long, n long")
+    counts = nearest.coordinates(points_x, d).mapInArrow(kernel, "pair int, cell long, n long")
     tables = [np.zeros((sizes[a], sizes[b]), np.int64) for a, b in pairs]
     for row in counts.groupBy("pair", "cell").agg(F.sum("n").alias("n")).collect():
         tables[row["pair"]].flat[row["cell"]] = row["n"]

@@ -350,7 +350,7 @@ def choose_k(spark: SparkSession, points: DataFrame, runs: list[km.Run], output:
     from centrum.plans.clustering import best_per_label
 
     d = len(runs[0].centers[0])
-    px = km.prepare_points(points, d)
+    px = km.pack_points(points, d)
     try:
         result = km.fit(points, runs, tol=tol, max_iter=max_iter, prepared=px)
         costs = {r["run_id"]: r for r in km.run_costs(px, km.final_runs(result), d).collect()}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from centrum.operators import kmeans as km
-from centrum.operators import nearest
+from centrum.operators import evaluation, nearest
 
 
 @pytest.mark.parametrize("offset", [0.0, 1e6, 1e160])
@@ -28,3 +28,30 @@ def test_packed_points_give_the_same_sums_from_few_rows(spark):
     a, b = km.cluster_totals(px, [run], 3)[0], km.cluster_totals(packed, [run], 3)[0]
     assert sum(t[0] for t in b.values()) == 500
     assert all(np.array_equal(a[j], b[j]) for j in (0, 1, 2))
+
+
+def test_a_fit_keeps_one_copy_of_its_points(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(p.tolist(),) for p in rng.random((300, 3))], "features array<double>")
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before, during, step = cached(), [], km.lloyd_step
+
+    def watched(*args):
+        found = step(*args)
+        during.append(cached() - before)
+        return found
+
+    monkeypatch.setattr(km, "lloyd_step", watched)
+    km.fit(df, [km.Run(0, 2, ((0.1, 0.1, 0.1), (0.9, 0.9, 0.9)))])
+    assert set(during) == {1} and cached() == before
+
+
+def test_packed_points_are_spread_and_judged_like_others(spark):
+    rng = np.random.default_rng(7)
+    df = spark.createDataFrame([(p.tolist(),) for p in rng.random((400, 3))], "features array<double>").repartition(3)
+    runs = [km.Run(i, 3, tuple(map(tuple, rng.random((3, 3))))) for i in range(2)]
+    px, packed = km.prepare_points(df, 3, partitions=2), km.pack_points(df, 3, partitions=5)
+    assert packed.rdd.getNumPartitions() == 5
+    a, b = evaluation.silhouettes(px, runs, 3), evaluation.silhouettes(packed, runs, 3)
+    assert all(a[i][0] == b[i][0] and a[i][1] == pytest.approx(b[i][1]) for i in a)
+    assert evaluation.agreement(px, runs, 3) == evaluation.agreement(packed, runs, 3)
